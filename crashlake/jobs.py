@@ -8,11 +8,16 @@ They are thin compositions of the operators in ``crashlake.operators``,
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.contract import CRASHES, PARTIES, PEOPLE, _cols
-from crashlake.operators import typing_jobs
+from crashlake.contract import CRASHES, PARTIES, PEOPLE, VEHICLES, _cols
+from crashlake.functions.dictionary import standardize_colors as add_colors
+from crashlake.functions.dictionary import standardize_makes as add_makes
+from crashlake.operators import integrity, provenance, reports, typing_jobs
+from crashlake.operators.dictionary_audit import audit_dictionary
 from crashlake.operators.rejects import (
     child_group_rejects,
     invalid_rows,
@@ -23,6 +28,7 @@ from crashlake.operators.rejects import (
 )
 from crashlake.plans import build
 from crashlake.plans.typing import apply_contract, verdicts
+from crashlake.sources import manifest as mf
 from crashlake.sources import tables as src
 
 # ---------------------------------------------------------------- typing jobs
@@ -191,3 +197,255 @@ def strict_gate_job(spark: SparkSession, root: str) -> DataFrame:
 def truncated_files_job(spark: SparkSession, root: str) -> DataFrame:
     parts = [truncated_files(src.read_cells(spark, root, t), t) for t in (CRASHES, PARTIES, PEOPLE)]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ---------------------------------------------------------------- dictionaries
+
+
+def standardize_makes(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct non-blank raw make with its maker and vehicle count."""
+    raw = unpivot_vehicles(spark, root).where(F.col("make_raw").isNotNull())
+    counted = raw.groupBy("make_raw").agg(F.count(F.lit(1)).alias("vehicles"))
+    return add_makes(counted, "make_raw", src.make_aliases(spark, root)).select(
+        "make_raw", "make", F.col("vehicles").cast("bigint")
+    )
+
+
+def standardize_colors(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct non-blank raw colour text with up to two colours and its vehicle count."""
+    raw = unpivot_vehicles(spark, root).where(F.col("color_raw").isNotNull())
+    counted = raw.groupBy("color_raw").agg(F.count(F.lit(1)).alias("vehicles"))
+    return add_colors(counted, "color_raw", src.color_aliases(spark, root)).select(
+        "color_raw", "color", "color_secondary", F.col("vehicles").cast("bigint")
+    )
+
+
+def audit_dictionaries(spark: SparkSession, root: str) -> DataFrame:
+    names = src.canonical_names(spark, root)
+    return audit_dictionary(src.make_aliases(spark, root), "make", names, "make").unionByName(
+        audit_dictionary(src.color_aliases(spark, root), "color", names, "color")
+    )
+
+
+# ---------------------------------------------------------------- integrity
+
+
+def vehicles_with_lineage(spark: SparkSession, root: str) -> DataFrame:
+    return build.build_vehicles(
+        party_verdicts(spark, root), src.make_aliases(spark, root), src.color_aliases(spark, root), lineage=True
+    )
+
+
+def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    parts = [
+        integrity.duplicate_keys(build.accepted(crash_verdicts(spark, root), CRASHES), "crashes", CRASHES.key),
+        integrity.duplicate_keys(build.accepted(party_verdicts(spark, root), PARTIES), "parties", PARTIES.key),
+        integrity.duplicate_keys(build.accepted(person_verdicts(spark, root), PEOPLE), PEOPLE.name, PEOPLE.key),
+        integrity.duplicate_keys(vehicles_with_lineage(spark, root), "vehicles", VEHICLES.key),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# Files of years up to this one count as loaded; the next year's files are incoming.
+KEY_COLLISION_LOADED_UP_TO = 2024
+
+
+def key_collisions(spark: SparkSession, root: str, loaded_up_to: int = KEY_COLLISION_LOADED_UP_TO) -> DataFrame:
+    return integrity.key_collisions(build.accepted(crash_verdicts(spark, root), CRASHES), loaded_up_to)
+
+
+def _children(spark: SparkSession, root: str, with_vehicles: bool = True) -> dict[str, DataFrame]:
+    pv = party_verdicts(spark, root)
+    kids = {"parties": build.accepted(pv, PARTIES)}
+    if with_vehicles:
+        kids["vehicles"] = build.build_vehicles(
+            pv, src.make_aliases(spark, root), src.color_aliases(spark, root), lineage=True
+        )
+    kids[PEOPLE.name] = build.accepted(person_verdicts(spark, root), PEOPLE)
+    return kids
+
+
+def orphan_counts(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.orphan_counts(build.accepted(crash_verdicts(spark, root), CRASHES), _children(spark, root))
+
+
+def orphan_rows(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.orphan_rows(
+        build.accepted(crash_verdicts(spark, root), CRASHES), _children(spark, root, with_vehicles=False)
+    )
+
+
+# Collision ids to cut the extracts down to; entries that are not all digits are skipped.
+LINKED_SUBSET_IDS = ("1044031", "1004368", "1066794", "1044031", "10x44", " 1004368")
+
+
+def linked_subset(spark: SparkSession, root: str, ids=LINKED_SUBSET_IDS) -> DataFrame:
+    kinds = {t.name: (src.read_cells(spark, root, t), t.cell_names) for t in (CRASHES, PARTIES, PEOPLE)}
+    return integrity.linked_subset(kinds, ids).drop("source_file")
+
+
+def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    pv = party_verdicts(spark, root)
+    return {
+        "crashes": build.accepted(crash_verdicts(spark, root), CRASHES),
+        "parties": build.accepted(pv, PARTIES),
+        "vehicles": build.build_vehicles(pv, src.make_aliases(spark, root), src.color_aliases(spark, root)),
+        PEOPLE.name: build.accepted(person_verdicts(spark, root), PEOPLE),
+    }
+
+
+# The load time stamped on metadata rows built by the report jobs.
+REPORT_LOADED_AT = dt.datetime(2026, 7, 3, 0, 0, 0)
+
+
+def metadata_table(spark: SparkSession, root: str, loaded_at: dt.datetime = REPORT_LOADED_AT) -> DataFrame:
+    return provenance.provenance_log(load_report(spark, root), orphan_counts(spark, root), loaded_at)
+
+
+def constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.constraint_violations(published_tables(spark, root), metadata_table(spark, root))
+
+
+# ---------------------------------------------------------------- sources
+
+
+def source_manifest(spark: SparkSession, root: str) -> DataFrame:
+    manifest = mf.source_manifest(src.landed_files(spark, root))
+    return mf.require_rows(manifest, f"no collision extract files found under {root}")
+
+
+def complete_years(spark: SparkSession, root: str) -> DataFrame:
+    manifest = source_manifest(spark, root)
+    years = mf.complete_years(manifest)
+    mf.check_complete_years(manifest, years)
+    return years
+
+
+def loadable_files(spark: SparkSession, root: str) -> DataFrame:
+    manifest = source_manifest(spark, root)
+    return mf.loadable_files(manifest, complete_years(spark, root))
+
+
+def source_preflight(spark: SparkSession, root: str) -> DataFrame:
+    """Preflight of every landed path, each drop folder, and a missing file per folder."""
+    landed = src.landed_files(spark, root)
+    folder = mf.parent_folder(F.col("file_path"))
+    requested = (
+        landed.select(F.col("file_path").alias("path"))
+        .unionByName(landed.select(folder.alias("path")))
+        .unionByName(landed.select(F.concat(folder, F.lit("/crashes_1999.csv")).alias("path")))
+    )
+    return mf.source_preflight(requested, landed)
+
+
+def header_drift(spark: SparkSession, root: str) -> DataFrame:
+    landed = src.landed_files(spark, root)
+    return mf.header_drift(mf.source_manifest(landed), landed)
+
+
+# ---------------------------------------------------------------- load report, metadata
+
+
+def load_report(spark: SparkSession, root: str) -> DataFrame:
+    files = loadable_files(spark, root)
+    return provenance.load_report(
+        files,
+        {
+            "crashes": crash_verdicts(spark, root),
+            "parties": party_verdicts(spark, root),
+            "injuredwitnesspassengers": person_verdicts(spark, root),
+        },
+    )
+
+
+def provenance_log(spark: SparkSession, root: str) -> DataFrame:
+    return metadata_table(spark, root)
+
+
+# ---------------------------------------------------------------- reports
+
+
+def crash_vehicle_detail(spark: SparkSession, root: str) -> DataFrame:
+    t = published_tables(spark, root)
+    return reports.crash_vehicle_detail(t["parties"], t["crashes"], t["vehicles"])
+
+
+def person_party_link(spark: SparkSession, root: str) -> DataFrame:
+    return reports.person_party_link(
+        build.accepted(person_verdicts(spark, root), PEOPLE), build.accepted(party_verdicts(spark, root), PARTIES)
+    )
+
+
+def link_fanout(spark: SparkSession, root: str) -> DataFrame:
+    return reports.link_fanout(build.accepted(party_verdicts(spark, root), PARTIES))
+
+
+def childless_crashes(spark: SparkSession, root: str) -> DataFrame:
+    return reports.childless_crashes(
+        build.accepted(crash_verdicts(spark, root), CRASHES), build.accepted(party_verdicts(spark, root), PARTIES)
+    )
+
+
+def vehicles_per_party(spark: SparkSession, root: str) -> DataFrame:
+    pv = party_verdicts(spark, root)
+    vehicles = build.build_vehicles(pv, src.make_aliases(spark, root), src.color_aliases(spark, root))
+    return reports.vehicles_per_party(build.accepted(pv, PARTIES), vehicles)
+
+
+def time_resolution_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.time_resolution_summary(build.accepted(crash_verdicts(spark, root), CRASHES))
+
+
+def time_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    return reports.time_disagreements(build.accepted(crash_verdicts(spark, root), CRASHES))
+
+
+def _vehicles_year(spark: SparkSession, root: str) -> DataFrame:
+    return reports.vehicles_with_year(
+        build_vehicles(spark, root), build.accepted(crash_verdicts(spark, root), CRASHES)
+    )
+
+
+def dictionary_coverage(spark: SparkSession, root: str) -> DataFrame:
+    return reports.dictionary_coverage(_vehicles_year(spark, root))
+
+
+def approx_distinct_spellings(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_distinct_spellings(_vehicles_year(spark, root))
+
+
+TOP_K = 20
+
+
+def top_spellings(spark: SparkSession, root: str, k: int = TOP_K) -> DataFrame:
+    return reports.top_spellings(build_vehicles(spark, root), k)
+
+
+EVIDENCE_K = 3
+
+
+def alias_evidence(spark: SparkSession, root: str, k: int = EVIDENCE_K) -> DataFrame:
+    return reports.alias_evidence(build_vehicles(spark, root), k)
+
+
+def two_tone_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return reports.two_tone_pairs(build_vehicles(spark, root))
+
+
+def coordinate_quality(spark: SparkSession, root: str) -> DataFrame:
+    return reports.coordinate_quality(build.accepted(crash_verdicts(spark, root), CRASHES))
+
+
+def column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return reports.column_profile(build.accepted(crash_verdicts(spark, root), CRASHES, lineage=False))
+
+
+def code_description_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return reports.code_description_conflicts(build.accepted(crash_verdicts(spark, root), CRASHES))
+
+
+def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.approx_age_quantiles(build.accepted(party_verdicts(spark, root), PARTIES))
