@@ -26,8 +26,10 @@ from crashlake.operators.rejects import (
     strict_gate,
     truncated_files,
 )
-from crashlake.plans import build
+from crashlake.plans import build, warehouse
+from crashlake.plans import convert as conversion
 from crashlake.plans.typing import apply_contract, verdicts
+from crashlake.session import fresh_path
 from crashlake.sources import manifest as mf
 from crashlake.sources import tables as src
 
@@ -449,3 +451,41 @@ def code_description_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_age_quantiles(build.accepted(party_verdicts(spark, root), PARTIES))
+
+
+# ---------------------------------------------------------------- whole loads and the warehouse
+#
+# These jobs write under the session's shared folder (spark.checkpoint.dir),
+# each into a fresh destination, and return small summaries read back from
+# what they published.
+
+
+def convert_extracts(spark: SparkSession, root: str) -> DataFrame:
+    """The whole load into a fresh warehouse; repeated keys are published and reported."""
+    dest = fresh_path(spark, "warehouse")
+    return conversion.convert_extracts(spark, root, dest, loaded_at=REPORT_LOADED_AT, fail_on_duplicates=False)
+
+
+def publish_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Publish all tables, metadata and rejects together; returns each table's row count."""
+    return convert_extracts(spark, root)
+
+
+def cluster_tables(spark: SparkSession, root: str) -> DataFrame:
+    dest = fresh_path(spark, "clustered")
+    return warehouse.cluster_tables(spark, published_tables(spark, root), dest)
+
+
+def warehouse_catalog(spark: SparkSession, root: str) -> DataFrame:
+    dest = fresh_path(spark, "warehouse")
+    conversion.convert_extracts(spark, root, dest, loaded_at=REPORT_LOADED_AT, fail_on_duplicates=False)
+    return warehouse.warehouse_catalog(spark, dest)
+
+
+def append_new_year(spark: SparkSession, root: str, year: int = KEY_COLLISION_LOADED_UP_TO + 1) -> DataFrame:
+    """Publish the years before ``year``, then publish a copy with ``year`` appended."""
+    first = fresh_path(spark, "warehouse")
+    conversion.convert_extracts(
+        spark, root, first, loaded_at=REPORT_LOADED_AT, fail_on_duplicates=False, up_to_year=year - 1
+    )
+    return conversion.append_new_year(spark, root, first, fresh_path(spark, "warehouse"), year, REPORT_LOADED_AT)
