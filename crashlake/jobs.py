@@ -30,6 +30,7 @@ from crashlake.plans import build, warehouse
 from crashlake.plans import convert as conversion
 from crashlake.plans.typing import apply_contract, verdicts
 from crashlake.session import fresh_path
+from crashlake.streaming import monitor as streams
 from crashlake.sources import manifest as mf
 from crashlake.sources import tables as src
 
@@ -489,3 +490,26 @@ def append_new_year(spark: SparkSession, root: str, year: int = KEY_COLLISION_LO
         spark, root, first, loaded_at=REPORT_LOADED_AT, fail_on_duplicates=False, up_to_year=year - 1
     )
     return conversion.append_new_year(spark, root, first, fresh_path(spark, "warehouse"), year, REPORT_LOADED_AT)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _table_path(root: str, table_name: str) -> str:
+    return f"{root.rstrip('/')}/{src.CELL_TABLES[table_name]}.parquet"
+
+
+def streaming_load_monitor(spark: SparkSession, root: str) -> DataFrame:
+    paths = {t.name: _table_path(root, t.name) for t in (CRASHES, PARTIES, PEOPLE)}
+    return streams.streaming_load_monitor(
+        spark, paths, fresh_path(spark, "load-monitor-checkpoint"), fresh_path(spark, "load-monitor")
+    )
+
+
+def streaming_monthly_crashes(spark: SparkSession, root: str) -> DataFrame:
+    return streams.streaming_monthly_crashes(
+        spark,
+        _table_path(root, "crashes"),
+        fresh_path(spark, "monthly-checkpoint"),
+        fresh_path(spark, "monthly"),
+    )
