@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +47,38 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, unused path under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Python functions run by ``mapInArrow`` refer to this package by name, so
+    every worker must be able to import it. Where it is not installed on the
+    executors, a zip of the package is written once per application to the
+    shared folder and registered with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    target = f"{fresh_path(spark, 'library')}.zip"
+    local = target.removeprefix("file:")
+    if "://" in local:
+        staged = Path(tempfile.mkdtemp(prefix="crashlake-library-")) / "crashlake.zip"
+    else:
+        staged = Path(local)
+        staged.parent.mkdir(parents=True, exist_ok=True)
+    with zipfile.ZipFile(staged, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package.rglob("*")):
+            if path.is_file() and path.suffix in (".py", ".sql"):
+                zf.write(path, Path(package.name) / path.relative_to(package))
+    if str(staged) != local:
+        fs_path = spark._jvm.org.apache.hadoop.fs.Path(target)
+        fs = fs_path.getFileSystem(sc._jsc.hadoopConfiguration())
+        fs.copyFromLocalFile(spark._jvm.org.apache.hadoop.fs.Path(str(staged)), fs_path)
+    sc.addPyFile(target)
+    _SHIPPED.add(app)

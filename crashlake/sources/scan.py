@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.contract import Table, normalize_header
+from crashlake.session import ship_library
 
 GZIP_MAGIC = b"\x1f\x8b"
 # The largest field the reader accepts; a longer one fails the load.
@@ -174,6 +175,7 @@ def read_records(files: DataFrame, table: Table, policy: str = "strict") -> Data
     if policy not in POLICIES:
         raise ValueError(f"unknown bad-UTF-8 policy {policy!r}; use one of {', '.join(POLICIES)}")
     expected = [normalize_header(h) for h in table.headers]
+    ship_library(files.sparkSession)
     spread = files.select("file_id", "file_path").repartition(F.col("file_id"))
     return spread.mapInArrow(_reader(expected, policy), RAW_SCHEMA)
 
