@@ -20,6 +20,26 @@ ERROR_STRUCT = "struct<column_name:string,reason:string,raw_value:string>"
 LINEAGE = ("file_id", "source_file", "record_no", "field_count")
 
 
+def spread_for_typing(df: DataFrame, key: Sequence[str] = ("file_id", "record_no")) -> DataFrame:
+    """Spread records over every core before the CPU-heavy typing.
+
+    A Parquet scan runs one task per row group, so a table landed as a few
+    large row groups would be typed by a few cores while the rest idle.
+    When the scan has fewer partitions than the cluster has cores, records
+    are hash-partitioned by their lineage key (deterministic, so a retried
+    task rebuilds the same partition) into twice as many partitions as
+    cores. A scan that is already wide enough is left as it is, with no
+    shuffle, and so is a stream, whose micro-batches are split by the
+    file source.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(2 * cores, *key)
+
+
 def specs_of(columns: Sequence[Column]) -> list[CellSpec]:
     return [CellSpec(c.name, c.rule, c.cells) for c in columns]
 
@@ -54,6 +74,7 @@ def apply_contract(
     df: DataFrame, columns: Sequence[Column], keep: Sequence[str] = ("file_id", "record_no")
 ) -> DataFrame:
     """Rename and type cells by a contract; row_error names the first failing column."""
+    df = spread_for_typing(df)
     typed = type_cells(df, keep, specs_of(columns))
     names = [c.name for c in columns]
     first = barrier(typed.selectExpr(*map(ident, keep), *map(ident, names), f"{first_error_sql(names)} AS _err"))
@@ -95,7 +116,7 @@ def verdicts(cells: DataFrame, table: Table) -> DataFrame:
     """
     is_party = table is PARTIES
     specs = specs_of(table.columns) + (vehicle_specs() if is_party else [])
-    marked = cells.selectExpr(
+    marked = spread_for_typing(cells).selectExpr(
         "file_id", "source_file", "record_no", "CAST(field_count AS bigint) AS field_count",
         f"field_count != {table.width} AS _ragged",
         *[ident(c) for c in sorted({c for s in specs for c in s.cells})],
