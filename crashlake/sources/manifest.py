@@ -113,7 +113,9 @@ def loadable_files(manifest: DataFrame, years: DataFrame) -> DataFrame:
     """Manifest rows of complete folder-years: the files later jobs load."""
     keyed = manifest.withColumn("folder", parent_folder(F.col("file_path")))
     complete = years.where("complete").select("folder", "year")
-    return keyed.join(F.broadcast(complete), ["folder", "year"], "left_semi").drop("folder")
+    # One row per drop folder and year: it grows with the landing, so AQE
+    # chooses a broadcast from its measured size rather than a fixed hint.
+    return keyed.join(complete, ["folder", "year"], "left_semi").drop("folder")
 
 
 def _ancestors(path: F.Column) -> F.Column:
@@ -187,6 +189,7 @@ def header_drift(manifest: DataFrame, landed: DataFrame) -> DataFrame:
         .groupBy("kind")
         .agg(F.max_by("_set", F.struct("n", F.col("_set").cast("string"))).alias("_declared"))
     )
+    # One declared header set per kind (three rows at most), so it is broadcast.
     checked = heads.join(F.broadcast(declared), "kind", "left")
     repeated = F.array_sort(
         F.array_distinct(
