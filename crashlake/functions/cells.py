@@ -57,7 +57,9 @@ DATETIME_SHAPE = (
     f"[{WS_CLASS}]+"
     r"([AaPp][Mm])$"
 )
-DATETIME_SEPARATORS = f"[/:{WS_CLASS}]+"
+# Once the shape is known, these tokens are exactly month, day, year, hour,
+# minute, second and the AM/PM word, in that order.
+DATETIME_TOKENS = r"[0-9]+|[AaPp][Mm]"
 DIGITS_UP_TO_FOUR = r"^[0-9]{1,4}$"
 FOUR_DIGITS = r"^[0-9]{4}$"
 HOUR_COLON_MINUTE = r"^([0-9]{1,2}):([0-9]{1,2})$"
@@ -254,9 +256,9 @@ def _datetime_stages(s: str, name: str, key: str) -> list[Stage]:
     hms = f"format_string('%02d:%s:%s', {hour}, get({parts}, 4), get({parts}, 5))"
     return [
         [(_aux(key, "ok"), f"{s} RLIKE {lit(DATETIME_SHAPE)}")],
-        # Once the shape is known, splitting on separator runs yields exactly
-        # month, day, year, hour, minute, second and the AM/PM word.
-        [(_aux(key, "parts"), f"CASE WHEN {ok} THEN split({s}, {lit(DATETIME_SEPARATORS)}) END")],
+        # A literal pattern is compiled once per task; split() would compile
+        # its separator pattern again for every cell.
+        [(_aux(key, "parts"), f"CASE WHEN {ok} THEN regexp_extract_all({s}, {lit(DATETIME_TOKENS)}, 0) END")],
         [(_aux(key, "ts"), make), (_aux(key, "hms"), f"CASE WHEN {ok} THEN {hms} END")],
         [(_aux(name, "err"), f"CASE WHEN {s} IS NOT NULL AND {ts} IS NULL THEN '{NOT_A_DATETIME}' END")],
     ]
