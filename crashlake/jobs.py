@@ -286,8 +286,17 @@ LINKED_SUBSET_IDS = ("1044031", "1004368", "1066794", "1044031", "10x44", " 1004
 
 
 def linked_subset(spark: SparkSession, root: str, ids=LINKED_SUBSET_IDS) -> DataFrame:
+    """Cut every kind to ``ids`` and write each kind's records as CSV files per year.
+
+    The cut is staged once in the shared folder; the CSV files and the
+    returned rows are both read from it, so the tables are scanned once.
+    """
     kinds = {t.name: (src.read_cells(spark, root, t), t.cell_names) for t in (CRASHES, PARTIES, PEOPLE)}
-    return integrity.linked_subset(kinds, ids).drop("source_file")
+    staged = fresh_path(spark, "linked-subset")
+    integrity.linked_subset(kinds, ids).write.mode("errorifexists").parquet(f"{staged}/records")
+    subset = spark.read.parquet(f"{staged}/records")
+    integrity.write_linked_subset(subset, f"{staged}/csv")
+    return subset.drop("source_file")
 
 
 def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:

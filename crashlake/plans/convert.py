@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -132,14 +133,27 @@ def convert_extracts(
     loaded_at: dt.datetime | None = None,
     fail_on_duplicates: bool = True,
     up_to_year: int | None = None,
+    paths: Sequence[str] | None = None,
 ) -> DataFrame:
     """Load every complete year under ``root`` (or those up to ``up_to_year``) and
-    publish it at ``dest``; returns the row count of each published table."""
+    publish it at ``dest``; returns the row count of each published table.
+
+    With ``paths``, only those extract files are loaded: every requested
+    path is checked first, and the load refuses to start if any is missing,
+    a folder or empty, naming all of them at once.
+    """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     work = f"{shared_dir(spark)}/convert-work-{uuid.uuid4().hex}"
     fs = _Fs(spark, work)
     files = None
-    if up_to_year is not None:
+    if paths is not None:
+        landed = src.landed_files(spark, root)
+        requested = mf.requested_paths(spark, paths)
+        mf.check_preflight(mf.source_preflight(requested, landed))
+        manifest = mf.source_manifest(landed)
+        files = manifest.join(requested.withColumnRenamed("path", "file_path").distinct(), "file_path", "left_semi")
+        mf.require_rows(files, "none of the requested paths is a collision extract file")
+    elif up_to_year is not None:
         manifest = mf.source_manifest(src.landed_files(spark, root))
         years = mf.complete_years(manifest)
         mf.check_complete_years(manifest, years)
