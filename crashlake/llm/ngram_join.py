@@ -177,7 +177,8 @@ def similar_texts(
     pairs = members.join(hubs, "node").where("id != hub").groupBy("id", "hub").agg(F.count("*").alias("shared"))
     pairs = stored(pairs, "pairs")
 
-    involved = pairs.select("id").union(pairs.select("hub")).distinct()
+    # Merged at every size: a broadcast of the ids would only do while few texts have partners.
+    involved = pairs.select("id").union(pairs.select("hub")).distinct().hint("merge")
     sets = stored(rows.join(involved, "id", "left_semi").mapInArrow(_sets(size), "id long, grams array<long>"), "gram-sets")
 
     def verified(some: DataFrame) -> DataFrame:
