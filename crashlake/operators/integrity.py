@@ -109,8 +109,13 @@ def csv_field(c: F.Column) -> F.Column:
 
 
 def record_text(cells: DataFrame, cell_names: Sequence[str]) -> F.Column:
-    """The raw record: present cells joined with commas, then any overflow text."""
-    present = F.filter(F.array(*[F.col(c) for c in cell_names]), lambda x: x.isNotNull())
+    """The raw record: its fields joined with commas, then any overflow text.
+
+    A NULL cell among the record's fields is an empty field, so that those
+    after it keep their places.
+    """
+    fields = F.array(*[F.coalesce(F.col(c), F.lit("")) for c in cell_names])
+    present = F.slice(fields, 1, F.least(F.col("field_count"), F.lit(len(cell_names))).cast("int"))
     body = F.array_join(F.transform(present, csv_field), ",")
     if "overflow_cells" in cells.columns:
         return F.when(F.col("overflow_cells").isNotNull(), F.concat(body, F.lit(","), F.col("overflow_cells"))).otherwise(body)

@@ -1,16 +1,17 @@
 """Documented queries and quality reports over the typed tables.
 
 Joins go along the declared keys. Rows whose join key is NULL can never
-match, so they are set aside before the shuffle and added back unmatched;
-that keeps witnesses (no party number) or parties without a collision id
-from piling into one task. Counts are pre-aggregated to one row per key
+match, so a further key deals them out over all tasks; that keeps witnesses
+(no party number) or parties without a collision id from piling into one. Counts are pre-aggregated to one row per key
 before joining, so the catch-all collision id costs one row, not a tenth of
 the table.
 """
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,17 +20,20 @@ from crashlake.functions.cells import time_case
 
 
 def _null_safe_left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join on ``keys``; left rows with a NULL key skip the shuffle and stay unmatched."""
-    has_keys = None
-    for k in keys:
-        cond = F.col(k).isNotNull()
-        has_keys = cond if has_keys is None else has_keys & cond
-    matched = left.where(has_keys).join(right, list(keys), "left")
-    unmatched = left.where(~has_keys)
-    for name, dtype in right.dtypes:
-        if name not in keys:
-            unmatched = unmatched.withColumn(name, F.lit(None).cast(dtype))
-    return matched.unionByName(unmatched)
+    """Left join on ``keys`` in which left rows with a NULL key don't meet in one task.
+
+    Such rows match nothing. They get a further join key from their own
+    content, which deals them out over all tasks.
+    """
+
+    def some_null() -> F.Column:
+        return reduce(operator.or_, (F.col(k).isNull() for k in keys))
+
+    spread = F.when(some_null(), F.pmod(F.xxhash64(*left.columns), F.lit(100_003)) + 1).otherwise(0)
+    met = left.withColumn("_spread", spread).join(
+        right.withColumn("_spread", F.when(some_null(), -1).otherwise(0).cast("long")), [*keys, "_spread"], "left"
+    )
+    return met.drop("_spread").select(*left.columns, *(c for c in right.columns if c not in keys))
 
 
 def crash_vehicle_detail(parties: DataFrame, crashes: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -56,8 +60,8 @@ def person_party_link(people: DataFrame, parties: DataFrame) -> DataFrame:
     )
     fanout = party_side.groupBy(*keys).agg(F.count(F.lit(1)).alias("match_count"))
     persons = people.select("file_id", "record_no", "injured_witness_passenger_id", *keys)
-    linked = _null_safe_left_join(persons, party_side, keys)
-    counted = _null_safe_left_join(linked, fanout, keys)
+    # Counts join the parties first, so that people meet each key only once.
+    counted = _null_safe_left_join(persons, party_side.join(fanout, keys), keys)
     return counted.select(
         "injured_witness_passenger_id",
         "collision_id",
@@ -215,8 +219,8 @@ def top_spellings(vehicles: DataFrame, k: int) -> DataFrame:
 
 def alias_evidence(vehicles: DataFrame, k: int) -> DataFrame:
     """Per raw make, its k commonest models, commonest vehicle type and whether it maps."""
-    base = vehicles.where(F.col("make_raw").isNotNull())
-    models = base.where(F.col("model").isNotNull()).groupBy("make_raw", "model").agg(
+    base = vehicles.where(F.col("make_raw").isNotNull() & F.col("model").isNotNull())
+    models = base.groupBy("make_raw", "model").agg(
         F.count(F.lit(1)).alias("vehicles")
     )
     w = Window.partitionBy("make_raw").orderBy(F.col("vehicles").desc(), F.col("model").asc())

@@ -47,6 +47,7 @@ def _open(path: str):
     """Open a path for binary reading through Arrow's file systems (local, HDFS, S3...)."""
     from pyarrow import fs
 
+    path = re.sub(r"^file:/+", "file:///", path)  # Spark writes local paths with one slash
     if "://" in path:
         filesystem, inner = fs.FileSystem.from_uri(path)
     else:

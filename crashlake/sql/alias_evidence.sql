@@ -1,4 +1,4 @@
--- For each raw make spelling of the vehicles table, its three commonest models
+-- For each raw make spelling among the vehicles with a model, its three commonest models
 -- (ties by model), its commonest vehicle type (ties to the smallest) and
 -- whether the spelling maps to a maker.
 WITH vehicles AS (
@@ -17,7 +17,7 @@ ranked AS (
 types AS (
     SELECT make_raw, type_description, count(*) AS n
     FROM vehicles
-    WHERE make_raw IS NOT NULL AND type_description IS NOT NULL
+    WHERE make_raw IS NOT NULL AND model IS NOT NULL AND type_description IS NOT NULL
     GROUP BY make_raw, type_description
 ),
 top_types AS (
@@ -28,7 +28,7 @@ top_types AS (
 mapped AS (
     SELECT make_raw, bool_or(make IS NOT NULL) AS mapped
     FROM vehicles
-    WHERE make_raw IS NOT NULL
+    WHERE make_raw IS NOT NULL AND model IS NOT NULL
     GROUP BY make_raw
 )
 SELECT r.make_raw, r.rank, r.model, r.vehicles, t.top_type, m.mapped
