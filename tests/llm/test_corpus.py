@@ -108,6 +108,32 @@ def test_passages_equal_a_search_of_all_windows(spark, texts):
     assert total > 5
 
 
+def test_nearby_words_equal_a_search_of_all_stretches(spark):
+    random = np.random.default_rng(8)
+    vocabulary = [f"w{i}" for i in range(60)]
+    items = [None, "", "w1 w2", "w3 w3 w4", *(" ".join(random.choice(vocabulary, 14)) for _ in range(6))]
+    docs = [None, "", "w2", "W2, w1", "w3 w9 w4", " ".join(random.choice(vocabulary, 400))]
+    for item in items[4:]:
+        own = item.split()
+        for gap in (0, 3, 9):  # the item's words out of order, with others between them
+            mixed = [*random.permutation(own[:10]), *random.choice(vocabulary, gap)]
+            docs.append(" ".join([*random.choice(vocabulary, 21), *random.permutation(mixed), *own[10:]]))
+    expected = {}
+    for d, text in enumerate(docs):
+        w = (text or "").lower().replace(",", "").split()
+        for i, item in enumerate(items):
+            own = (item or "").split()
+            windows = [set(own[k : k + 10]) for k in range(max(1, len(own) - 9) if own else 0)]
+            places = [[s for s in range(len(w)) if x <= set(w[s : s + 15])] for x in windows]
+            if any(places):
+                expected[d, i] = (min(p[0] for p in places if p), sum(map(bool, places)))
+    tables = [spark.createDataFrame(list(enumerate(x)), f"{k} long, text string") for k, x in (("doc_id", docs), ("item_id", items))]
+    found = phrase_index.find_nearby(*tables).collect()
+    assert {(r.doc_id, r.item_id): (r.begin, r.n_windows) for r in found} == expected
+    assert len(found) == len(expected) > 10
+    assert phrase_index.find_nearby(tables[0].limit(0), tables[1]).count() == 0
+
+
 @pytest.mark.parametrize("axes,bits", [(1, 4), (2, 3), (3, 2), (4, 2)])
 def test_the_curve_visits_every_cell_by_single_steps(axes, bits):
     cells = np.array(list(itertools.product(range(1 << bits), repeat=axes)))
