@@ -508,17 +508,16 @@ def _table_path(root: str, table_name: str) -> str:
     return f"{root.rstrip('/')}/{src.CELL_TABLES[table_name]}.parquet"
 
 
-def streaming_load_monitor(spark: SparkSession, root: str) -> DataFrame:
+def streaming_load_monitor(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Current counts per file. Calls with the same ``state`` folder go on where the last one stopped."""
     paths = {t.name: _table_path(root, t.name) for t in (CRASHES, PARTIES, PEOPLE)}
-    return streams.streaming_load_monitor(
-        spark, paths, fresh_path(spark, "load-monitor-checkpoint"), fresh_path(spark, "load-monitor")
-    )
+    state = state or fresh_path(spark, "load-monitor")
+    return streams.streaming_load_monitor(spark, paths, f"{state}/checkpoint", f"{state}/changes")
 
 
-def streaming_monthly_crashes(spark: SparkSession, root: str) -> DataFrame:
+def streaming_monthly_crashes(spark: SparkSession, root: str, state: str | None = None) -> DataFrame:
+    """Crashes per month. Calls with the same ``state`` folder go on where the last one stopped."""
+    state = state or fresh_path(spark, "monthly-crashes")
     return streams.streaming_monthly_crashes(
-        spark,
-        _table_path(root, "crashes"),
-        fresh_path(spark, "monthly-checkpoint"),
-        fresh_path(spark, "monthly"),
+        spark, _table_path(root, "crashes"), f"{state}/checkpoint", f"{state}/changes"
     )

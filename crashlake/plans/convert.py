@@ -13,6 +13,10 @@ published:
 4. build the tables, the rejects and the per-file report; count orphans;
 5. fail on repeated keys, and in strict mode on any defective record;
 6. publish all tables and metadata with one rename.
+
+A new year is added to a published warehouse in the same way. Its records whose
+key is loaded already become rejects before step 4, so tables, vehicles, counts
+and metadata all leave them out.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.contract import CRASHES, KIND_TABLES, PARTIES, PEOPLE, VEHICLES
+from crashlake.contract import CRASHES, KIND_TABLES, PARTIES, PEOPLE, VEHICLES, Table
 from crashlake.operators import integrity, provenance
 from crashlake.operators.rejects import (
     StrictLoadError,
@@ -35,19 +39,19 @@ from crashlake.operators.rejects import (
     strict_gate,
 )
 from crashlake.plans import build
-from crashlake.plans.typing import verdicts
+from crashlake.plans.typing import error_struct_sql, verdicts
 from crashlake.plans.warehouse import _Fs, open_warehouse, publish_warehouse, with_columns
 from crashlake.session import shared_dir
 from crashlake.sources import manifest as mf
 from crashlake.sources import tables as src
 
 
-class GateError(RuntimeError):
-    """Raised when a gate refuses the load; nothing is published."""
+#: Why a record with a known key is rejected.
+KEY_LOADED = "key_already_loaded"
 
 
-def _first_rows(df: DataFrame, n: int = 10) -> list:
-    return df.limit(n).collect()
+class GateError(RuntimeError):
+    """Raised when a gate refuses the load; nothing is published."""
 
 
 def staged_verdicts(spark: SparkSession, root: str, files: DataFrame, work: str) -> dict[str, DataFrame]:
@@ -61,6 +65,27 @@ def staged_verdicts(spark: SparkSession, root: str, files: DataFrame, work: str)
     return out
 
 
+def refuse_loaded(verdict: DataFrame, table: Table, loaded: DataFrame) -> DataFrame:
+    """Reject accepted records whose key is in ``loaded`` or in an earlier record of the verdicts.
+
+    The first record of each new key is found by an aggregation and matched by
+    its place in its file, so a key with very many records burdens no task.
+    """
+    key = table.key[0]
+    firsts = verdict.where("status = 'ok'").groupBy(key).agg(F.min(F.struct("file_id", "record_no")).alias("at"))
+    new = firsts.join(loaded.select(key), key, "left_anti").select("at.*", F.lit(True).alias("_new"))
+    refused = F.expr("status = 'ok' AND _new IS NULL")
+    error = F.expr(error_struct_sql(key, f"'{KEY_LOADED}'", f"CAST({key} AS string)"))
+    marked = verdict.join(new, ["file_id", "record_no"], "left").withColumn("_refused", refused)
+    if "vehicle_error" in verdict.columns:
+        marked = marked.withColumn("vehicle_error", F.when(~F.col("_refused"), F.col("vehicle_error")))
+    return (
+        marked.withColumn("error", F.when(F.col("_refused"), error).otherwise(F.col("error")))
+        .withColumn("status", F.when(F.col("_refused"), "row").otherwise(F.col("status")))
+        .select(*verdict.columns)
+    )
+
+
 def load_tables(
     spark: SparkSession,
     root: str,
@@ -69,11 +94,13 @@ def load_tables(
     loaded_at: dt.datetime,
     files: DataFrame | None = None,
     fail_on_duplicates: bool = True,
+    loaded: dict[str, DataFrame] | None = None,
 ) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """Typed tables (with lineage), rejects and report of the loadable files, gates applied.
 
     With ``fail_on_duplicates`` off, repeated keys are published as they
     are and left for ``duplicate_keys`` to report instead of failing the load.
+    ``loaded`` holds the tables that the new ones will be added to.
     """
     landed = src.landed_files(spark, root)
     manifest = mf.require_rows(mf.source_manifest(landed), f"no collision extract files under {root}")
@@ -82,11 +109,13 @@ def load_tables(
         mf.check_complete_years(manifest, years)
         files = mf.loadable_files(manifest, years)
     drift = mf.header_drift(manifest, landed).join(files.select("file_id"), "file_id", "left_semi")
-    bad_headers = _first_rows(drift)
-    if bad_headers:
-        raise GateError("header drift: " + "; ".join(f"{r['file_path']} {r['problem']} {list(r['detail'])}" for r in bad_headers))
+    mf.fail_on_any(drift.select("file_path", "problem", "detail"), "header drift", GateError)
 
     v = staged_verdicts(spark, root, files, work)
+    for kind, table in KIND_TABLES.items() if loaded else ():
+        path = f"{work}/new/{kind}"
+        refuse_loaded(v[kind], table, loaded[table.name]).write.parquet(path)
+        v[kind] = spark.read.parquet(path)
     pv = v["parties"]
     tables = {
         "crashes": build.accepted(v["crashes"], CRASHES),
@@ -107,18 +136,18 @@ def load_tables(
     for name, table in (("crashes", CRASHES), ("parties", PARTIES), (PEOPLE.name, PEOPLE), ("vehicles", VEHICLES)):
         d = integrity.duplicate_keys(tables[name], name, table.key)
         dups = d if dups is None else dups.unionByName(d)
-    repeated = _first_rows(dups) if fail_on_duplicates else []
-    if repeated:
-        raise GateError("repeated keys: " + "; ".join(f"{r['table_name']} {r['key_value']} x{r['rows']}" for r in repeated))
+    if fail_on_duplicates:
+        mf.fail_on_any(dups.select("table_name", "key_value", "rows"), "repeated keys", GateError)
     if strict:
         first = strict_gate(rejects).collect()
         if first:
             r = first[0]
             raise StrictLoadError(f"{r['source_file']} record {r['record_no']}: {r['scope']} {r['reason']}")
 
-    orphans = integrity.orphan_counts(
-        tables["crashes"], {"parties": tables["parties"], "vehicles": tables["vehicles"], PEOPLE.name: tables[PEOPLE.name]}
-    )
+    keys = {name: df.select("collision_id") for name, df in tables.items()}
+    if loaded:
+        keys = {name: df.union(loaded[name].select("collision_id")) for name, df in keys.items()}
+    orphans = integrity.orphan_counts(keys.pop("crashes"), {name: keys[name] for name in ("parties", "vehicles", PEOPLE.name)})
     report = provenance.load_report(files.select("file_id", "file_path", "kind"), v)
     metadata = provenance.provenance_log(report, orphans, loaded_at)
     tables["metadata"] = metadata
@@ -179,46 +208,33 @@ def append_new_year(
     year: int,
     loaded_at: dt.datetime | None = None,
 ) -> DataFrame:
-    """Add one new year's files to a published warehouse, publishing the result at ``dest``.
-
-    Incoming rows whose key is already in the warehouse are refused and kept
-    in rejects with reason 'key_already_loaded'; the published warehouse is
-    never modified in place. Returns per table the rows before, added and refused.
+    """Add one new year's files to a published warehouse; ``dest`` becomes the warehouse of all years.
+
+    Only the new rows are written. ``dest`` refers to the files of
+    ``existing``, which stays readable as it was. An incoming record whose key
+    is loaded already, or came in an earlier record, is refused: it goes to the
+    rejects with reason 'key_already_loaded', and a refused party adds no
+    vehicles. Orphans are counted anew over all years. Returns per table the
+    rows before, added and refused.
     """
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     old = open_warehouse(spark, existing)
-    landed = src.landed_files(spark, root)
-    manifest = mf.source_manifest(landed)
-    years = mf.complete_years(manifest)
-    files = mf.loadable_files(manifest, years).where(F.col("year") == year)
+    manifest = mf.source_manifest(src.landed_files(spark, root))
+    files = mf.loadable_files(manifest, mf.complete_years(manifest)).where(F.col("year") == year)
+    mf.require_rows(files, f"no complete year {year} under {root}")
     work = f"{shared_dir(spark)}/append-work-{uuid.uuid4().hex}"
     fs = _Fs(spark, work)
     try:
-        new, rejects, _ = load_tables(
-            spark, root, work, strict=False, loaded_at=loaded_at, files=files, fail_on_duplicates=False
-        )
-        out, summary = {}, []
-        for name, table in (("crashes", CRASHES), ("parties", PARTIES), (PEOPLE.name, PEOPLE), ("vehicles", VEHICLES)):
-            key = list(table.key)
-            incoming = new[name]
-            known = old[name].select(*key).where(F.col(key[0]).isNotNull()).distinct()
-            refused = incoming.join(known, key, "left_semi")
-            added = incoming.join(known, key, "left_anti")
-            out[name] = old[name].unionByName(with_columns(added, name))
-            summary.append((name, old[name].count(), added.count(), refused.count()))
-            if "source_file" in refused.columns and name != "vehicles":
-                rejects = rejects.unionByName(
-                    refused.select(
-                        F.lit(name).alias("table_name"), "source_file", "file_id", "record_no",
-                        F.lit("row").alias("scope"), F.lit(key[0]).alias("column_name"),
-                        F.lit("key_already_loaded").alias("reason"),
-                        F.col(key[0]).cast("string").alias("raw_value"),
-                        F.lit(None).cast("int").alias("field_count"), F.lit(None).cast("int").alias("expected_fields"),
-                    )
-                )
-        out["metadata"] = old["metadata"].unionByName(new["metadata"])
-        out["rejects"] = old["rejects"].unionByName(rejects) if "rejects" in old else rejects
-        publish_warehouse(spark, out, dest)
+        new, rejects, _ = load_tables(spark, root, work, False, loaded_at, files=files, loaded=old)
+        out = {name: with_columns(df, name) for name, df in new.items()}
+        out["metadata"] = old["metadata"].where("record_type != 'orphan_count'").unionByName(out["metadata"])
+        out["rejects"] = rejects
+        added = {row["table_name"]: row["rows"] for row in publish_warehouse(spark, out, dest, extends=existing).collect()}
+        refused = {
+            row["table_name"]: row["count"]
+            for row in rejects.where(F.col("reason") == KEY_LOADED).groupBy("table_name").count().collect()
+        }
+        summary = [(t.name, old[t.name].count(), added[t.name], refused.get(t.name, 0)) for t in (CRASHES, PARTIES, PEOPLE, VEHICLES)]
         return spark.createDataFrame(summary, "table_name string, rows_before bigint, rows_added bigint, rows_refused bigint")
     finally:
         if fs.exists(work):

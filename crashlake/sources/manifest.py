@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from crashlake.contract import KINDS
 from crashlake.functions.cells import WS_CLASS
+from crashlake.session import fresh_path
 
 KIND_PATTERN = "|".join(KINDS)
 # <kind>_<YYYY>.csv or .csv.gz, compared without regard to case.
 EXTRACT_NAME = rf"^(?i)({KIND_PATTERN})_([0-9]{{4}})\.csv(\.gz)?$"
 DROP_FOLDER = r"^drop-"
+#: Problems named in an error message; the table it points to has them all.
+EXAMPLES = 10
 
 
 class SourceError(RuntimeError):
@@ -69,6 +72,17 @@ def require_rows(df: DataFrame, message: str) -> DataFrame:
     return df
 
 
+def fail_on_any(problems: DataFrame, message: str, error: type[Exception] = SourceError) -> None:
+    """Raise if there are problems: the message gives their number, examples, and the table that lists them all."""
+    if problems.isEmpty():
+        return
+    path = fresh_path(problems.sparkSession, "problems")
+    problems.write.parquet(path)
+    listed = problems.sparkSession.read.parquet(path)
+    examples = "; ".join(" ".join(map(str, row)) for row in listed.limit(EXAMPLES).collect())
+    raise error(f"{message}: {examples} ({listed.count()} in all, listed in {path})")
+
+
 def complete_years(manifest: DataFrame) -> DataFrame:
     """Per drop folder and year: whether all three kinds landed, and which are missing."""
     order = F.array(*[F.lit(k) for k in KINDS])
@@ -87,26 +101,10 @@ def complete_years(manifest: DataFrame) -> DataFrame:
 
 def check_complete_years(manifest: DataFrame, years: DataFrame) -> None:
     """Fail on two files of one kind, folder and year, or on a folder with no complete year."""
-    doubled = (
-        manifest.groupBy(parent_folder(F.col("file_path")).alias("folder"), "year", "kind")
-        .count()
-        .where(F.col("count") > 1)
-        .orderBy("folder", "year", "kind")
-        .limit(20)
-        .collect()
-    )
-    if doubled:
-        listed = "; ".join(f"{r['folder']} {r['year']} {r['kind']}" for r in doubled)
-        raise SourceError(f"more than one file of a kind for one year: {listed}")
-    hopeless = (
-        years.groupBy("folder").agg(F.max(F.col("complete").cast("int")).alias("any"))
-        .where(F.col("any") == 0)
-        .orderBy("folder")
-        .limit(20)
-        .collect()
-    )
-    if hopeless:
-        raise SourceError("no complete year in: " + "; ".join(r["folder"] for r in hopeless))
+    groups = manifest.groupBy(parent_folder(F.col("file_path")).alias("folder"), "year", "kind").count()
+    fail_on_any(groups.where("count > 1").drop("count"), "more than one file of a kind for one year")
+    folders = years.groupBy("folder").agg(F.bool_or("complete").alias("any"))
+    fail_on_any(folders.where("NOT any").select("folder"), "no complete year in")
 
 
 def loadable_files(manifest: DataFrame, years: DataFrame) -> DataFrame:
