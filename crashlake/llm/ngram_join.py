@@ -3,15 +3,14 @@
 Two texts are linked if the Jaccard similarity of their sets of five
 consecutive words reaches the threshold. Each distinct text gets a signature
 in each of several trees. Texts whose signatures begin alike share a node of
-the tree's prefix trie. Prefixes are shortened from the full signature down to
-the length at which the forest finds a pair at the threshold with the target
-recall.
+the tree's prefix trie. The prefix is as long as the forest can have it and
+still find a pair at the threshold with the target recall.
 
-In each node every text is paired with the node's first text only, so a node
-of a million texts gives a million pairs. Pairs that share the most nodes are
-checked first, on their exact n-gram sets. Further pairs are checked only where
-they could connect texts that aren't connected yet. The classes are the
-connected groups of verified links.
+All texts of a node are compared with each other on their exact n-gram sets,
+whatever else the node holds. A large node is dealt into blocks, and each task
+compares two of them, so no task grows with the node. A pair that shares
+several nodes is compared in the first one. Tasks return groups of texts, not
+pairs. The classes are the connected groups of links.
 
 Equal texts are counted once and joined through their hash. A text of fewer
 words than an n-gram is one n-gram. NULL texts and texts without words are
@@ -21,6 +20,7 @@ linked to nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.llm.files import stored
-from crashlake.llm.ragged import offsets_of, pieces
+from crashlake.llm.ragged import gather, offsets_of, pieces
 from crashlake.session import ship_library
 
 GRAM_WORDS = 5
@@ -38,8 +38,8 @@ SIMILARITY = 0.8
 RECALL = 0.9995
 TREES = 16
 DEPTH = 8
-#: A full prefix is shortened by so many values at a time.
-STEP = 2
+#: Texts of a node in one block; a task compares two blocks at most.
+BLOCK = 500
 
 
 def shortest_prefix(similarity: float, recall: float = RECALL, trees: int = TREES, depth: int = DEPTH) -> int:
@@ -77,23 +77,22 @@ def grams(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarra
     return found, offsets, n_words
 
 
-def nodes_of(found: np.ndarray, offsets: np.ndarray, prefixes: list[int]) -> np.ndarray:
-    """Trie nodes of each text with n-grams: a column for each tree and prefix length."""
+def nodes_of(found: np.ndarray, offsets: np.ndarray, prefix: int) -> np.ndarray:
+    """Trie nodes of each text with n-grams: a column for each tree."""
     starts = offsets[:-1]
     seeds = np.random.default_rng(7).integers(1, 2**63, (TREES, DEPTH, 2), dtype=np.uint64)
     out = []
     for tree in range(TREES):
         node = np.full(len(starts), tree + 1, np.uint64)
-        for depth in range(1, max(prefixes) + 1):
+        for depth in range(1, prefix + 1):
             factor, shift = seeds[tree, depth - 1]
             smallest = np.minimum.reduceat((found ^ shift) * (factor | np.uint64(1)) >> np.uint64(16), starts)
             node = _mix(node * np.uint64(0x9E3779B97F4A7C15) + smallest)
-            if depth in prefixes:
-                out.append(node)
+        out.append(node)
     return np.column_stack(out).view(np.int64)
 
 
-def _sign(size: int, prefixes: list[int]):
+def _sign(size: int, prefix: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 4 << 20):
             found, offsets, n_words = grams(batch.column("text"), size)
@@ -104,7 +103,7 @@ def _sign(size: int, prefixes: list[int]):
             order = np.arange(len(found)) - np.repeat(own[:-1], np.diff(own))
             place = _mix(found + order.astype(np.uint64))
             sums = [np.add.reduceat(x, own[:-1]).view(np.int64) for x in (place, _mix(place))]
-            nodes = nodes_of(found, own, prefixes)
+            nodes = nodes_of(found, own, prefix)
             yield pa.record_batch(
                 {
                     "id": batch.column("id").take(pa.array(some)),
@@ -123,11 +122,88 @@ def _sets(size: int):
             found, offsets, _ = grams(batch.column("text"), size)
             found = found.view(np.int64)
             rows = [np.unique(found[a:b]) for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            yield pa.record_batch({"id": batch.column("id"), "grams": pa.array(rows, pa.list_(pa.int64()))})
+            rest = {c: batch.column(c) for c in ("id", "nodes", "places")}
+            yield pa.record_batch(rest | {"grams": pa.array(rows, pa.list_(pa.int64()))})
 
     return run
 
 
+def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each pair of blocks, which follow one another."""
+    held, last = [], None
+    for batch in batches:
+        if not len(batch):
+            continue
+        cells = np.column_stack([batch.column(c).to_numpy() for c in ("node", "low", "high")])
+        cuts = np.flatnonzero((cells[1:] != cells[:-1]).any(axis=1)) + 1
+        if held and (cells[0] != last).any():
+            yield pa.concat_batches(held)
+            held = []
+        for start, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+            if start:
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(start, stop - start))
+        last = cells[-1]
+    if held:
+        yield pa.concat_batches(held)
+
+
+def compare(cell: pa.RecordBatch, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """For each text of two blocks of a node: the smallest id it is connected to, and its number of links."""
+    group, n_links = cell.column("id").to_numpy().copy(), np.zeros(len(cell), np.int64)
+    nodes = cell.column("nodes").flatten().to_numpy().reshape(len(cell), TREES)
+    tree = int(np.argmax(nodes[0] == cell.column("node")[0].as_py()))
+    block, one_block = cell.column("block").to_numpy(), cell.column("low")[0] == cell.column("high")[0]
+    sizes = pc.list_value_length(cell.column("grams")).to_numpy().astype(np.int64)
+    offsets = offsets_of(sizes)
+    distinct, codes = np.unique(cell.column("grams").flatten().to_numpy(), return_inverse=True)
+    own = np.zeros(len(distinct), np.int32)
+    for a in range(len(cell) - 1):
+        # Pairs within a block have a task of their own; 0 stands for a node that isn't compared.
+        new = ~((nodes[a + 1 :, :tree] == nodes[a, :tree]) & (nodes[a, :tree] != 0)).any(axis=1)
+        new &= one_block | (block[a + 1 :] != block[a])
+        new &= np.minimum(sizes[a + 1 :], sizes[a]) >= similarity * np.maximum(sizes[a + 1 :], sizes[a]) - 1e-9
+        others = a + 1 + np.flatnonzero(new)
+        if not len(others):
+            continue
+        own[codes[offsets[a] : offsets[a + 1]]] = 1
+        theirs, starts = gather(codes, offsets, others)
+        common = np.add.reduceat(own[theirs], starts[:-1])
+        own[codes[offsets[a] : offsets[a + 1]]] = 0
+        linked = others[common >= similarity * (sizes[a] + sizes[others] - common) - 1e-9]
+        n_links[a] += len(linked)
+        n_links[linked] += 1
+        joined = np.unique(group[[a, *linked]])
+        if len(joined) > 1:
+            group[np.isin(group, joined)] = joined[0]
+    return group, n_links
+
+
+def _compare(similarity: float):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in _cells(batches):
+            group, n_links = compare(cell, similarity)
+            some = pa.array(np.flatnonzero(n_links))
+            if len(some):
+                yield pa.record_batch({"a": cell.column("id"), "b": pa.array(group), "links": pa.array(n_links)}).take(some)
+
+    return run
+
+
+def shared_nodes(signed: DataFrame) -> DataFrame:
+    """The nodes in which texts are compared: columns ``id``, ``node`` and the node's number of texts ``n``.
+
+    A node is left out if one other node holds all of its texts.
+    """
+    members = signed.select("id", F.explode("nodes").alias("node"))
+    sizes = members.groupBy("node").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(members.join(sizes, "node").select("id", "node", "n"), "shared-nodes")
+    largest = shared.groupBy("id").agg(F.max(F.struct("n", "node"))["node"].alias("largest"))
+    ends = shared.join(largest, "id").groupBy("node").agg(F.min("largest").alias("low"), F.max("largest").alias("high"))
+    return shared.join(ends.where("low != high or low = node").select("node"), "node")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id connected to each id of the links ``a``, ``b``: columns ``id`` and ``class_id``.
 
@@ -165,37 +241,31 @@ def similar_texts(
     hold the class together. Keys are distinct integers.
     """
     ship_library(docs.sparkSession)
-    prefixes = list(range(DEPTH, shortest_prefix(similarity, recall) - 1, -STEP))
+    prefix = shortest_prefix(similarity, recall)
     rows = docs.select(docs[key].cast("long").alias("id"), docs[text].alias("text"))
-    signed = stored(rows.mapInArrow(_sign(size, prefixes), "id long, text_a long, text_b long, nodes array<long>"), "signatures")
+    signed = stored(rows.mapInArrow(_sign(size, prefix), "id long, text_a long, text_b long, nodes array<long>"), "signatures")
 
     # Equal texts stand for each other under their smallest id.
     texts = stored(signed.groupBy("text_a", "text_b").agg(F.min("id").alias("text_id"), F.count("*").alias("copies")), "texts")
-    distinct = signed.join(texts.select(F.col("text_id").alias("id")), "id", "left_semi")
-    members = distinct.select("id", F.explode("nodes").alias("node"))
-    hubs = members.groupBy("node").agg(F.min("id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = members.join(hubs, "node").where("id != hub").groupBy("id", "hub").agg(F.count("*").alias("shared"))
-    pairs = stored(pairs, "pairs")
-
+    distinct = signed.join(texts.select(F.col("text_id").alias("id")), "id", "left_semi").select("id", "nodes")
+    places = shared_nodes(distinct).groupBy("id").agg(F.collect_list(F.struct("node", "n")).alias("places"))
+    compared = F.transform("nodes", lambda n: F.when(F.array_contains("places.node", n), n).otherwise(F.lit(0)))
     # Merged at every size: a broadcast of the ids would only do while few texts have partners.
-    involved = pairs.select("id").union(pairs.select("hub")).distinct().hint("merge")
-    sets = stored(rows.join(involved, "id", "left_semi").mapInArrow(_sets(size), "id long, grams array<long>"), "gram-sets")
-
-    def verified(some: DataFrame) -> DataFrame:
-        """The pairs whose sets are similar enough."""
-        own = some.join(sets, "id").withColumnRenamed("grams", "own")
-        met = own.join(sets.select(F.col("id").alias("hub"), "grams"), "hub")
-        common = F.size(F.array_intersect("own", "grams"))
-        enough = common >= similarity * (F.size("own") + F.size("grams") - common) - 1e-9
-        return met.where(enough).select(F.col("id").alias("a"), F.col("hub").alias("b"))
-
-    best = pairs.groupBy("id").agg(F.max_by("hub", F.struct("shared", -F.col("hub"))).alias("hub"))
-    first = stored(verified(best), "links")
-    grown = components(first)
-    of_id, of_hub = grown.toDF("id", "own_class"), grown.toDF("hub", "hub_class")
-    apart = F.coalesce("own_class", "id") != F.coalesce("hub_class", "hub")
-    rest = pairs.join(best, ["id", "hub"], "left_anti").join(of_id, "id", "left").join(of_hub, "hub", "left").where(apart)
-    links = first.union(stored(verified(rest.select("id", "hub")), "links"))
+    involved = distinct.join(places, "id").select("id", compared.alias("nodes"), "places").hint("merge")
+    place = "array<struct<node: bigint, n: bigint>>"
+    sets = rows.join(involved, "id").mapInArrow(_sets(size), f"id long, nodes array<long>, places {place}, grams array<long>")
+
+    # Every text meets each block of its node once.
+    blocks = F.ceil(F.col("place.n") / BLOCK)
+    dealt = sets.select("id", "nodes", "grams", F.explode("places").alias("place"))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("id"), blocks))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    cells = dealt.select(
+        "id", "nodes", "grams", "block", "place.node", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+    cells = cells.repartition("node", "low", "high").sortWithinPartitions("node", "low", "high")
+    met = stored(cells.mapInArrow(_compare(similarity), "a long, b long, links long"), "links")
+    links = met.where("a != b").select("a", "b").distinct()
 
     classes = components(links).withColumnRenamed("id", "text_id")
     degrees = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("text_id")).agg(F.count("*").alias("links"))

@@ -78,6 +78,19 @@ def test_classes_of_similar_texts_equal_all_pairs(spark, texts):
     assert all((found[i].n_links > 0) == (group.count(group[i]) > 1) for i in range(len(texts)))
 
 
+def test_similar_texts_of_a_template_find_each_other(spark, monkeypatch):
+    # Invented texts with a shared passage: only a text and its longer version reach the threshold.
+    monkeypatch.setattr(ngram_join, "BLOCK", 100)
+    random = np.random.default_rng(11)
+    shared = " ".join(f"s{i}" for i in range(200))
+    endings = [" ".join(f"e{x}" for x in random.integers(0, 10**6, 28)) for _ in range(600)]
+    filled = [f"{shared} {e}" for e in endings]
+    pairs = {540 + i: 600 + i for i in range(60)}
+    filled += [" ".join([filled[i], *(f"more{i}x{k}" for k in range(50))]) for i in pairs]
+    found = {r.doc_id // 3: r.class_id // 3 for r in ngram_join.similar_texts(documents(spark, filled)).collect()}
+    assert found == {i: i for i in range(600)} | {b: a for a, b in pairs.items()}
+
+
 def test_passages_equal_a_search_of_all_windows(spark, texts):
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
