@@ -237,8 +237,8 @@ def similar_texts(
     """One row for each row of ``docs``: its key, ``class_id`` and ``n_links``.
 
     ``class_id`` is the smallest key in the class. ``n_links`` counts the
-    other rows with the same words and the verified links to other texts that
-    hold the class together. Keys are distinct integers.
+    other rows with the same words and all different texts that are similar
+    enough, each once however many copies it has. Keys are distinct integers.
     """
     ship_library(docs.sparkSession)
     prefix = shortest_prefix(similarity, recall)
@@ -268,7 +268,7 @@ def similar_texts(
     links = met.where("a != b").select("a", "b").distinct()
 
     classes = components(links).withColumnRenamed("id", "text_id")
-    degrees = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("text_id")).agg(F.count("*").alias("links"))
+    degrees = met.groupBy(F.col("a").alias("text_id")).agg(F.sum("links").alias("links"))
     known = texts.join(classes, "text_id", "left").join(degrees, "text_id", "left")
     found = signed.select("id", "text_a", "text_b").join(known, ["text_a", "text_b"])
     found = found.select(

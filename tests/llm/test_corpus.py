@@ -68,14 +68,19 @@ def test_classes_of_similar_texts_equal_all_pairs(spark, texts):
     for text in texts:
         w = (text or "").lower().split()
         sets.append({tuple(w[i : i + 5]) for i in range(max(1, len(w) - 4))} if w else set())
-    group = list(range(len(texts)))
+    group, partners = list(range(len(texts))), [set() for _ in texts]
     for a, b in itertools.combinations(range(len(texts)), 2):
         if sets[a] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            # A different text counts once, a copy each time.
+            same = texts[a].lower().split() == texts[b].lower().split()
+            partners[a].add(b if same else texts[b])
+            partners[b].add(a if same else texts[a])
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
     found = {r.doc_id // 3: r for r in ngram_join.similar_texts(documents(spark, texts)).collect()}
     assert [found[i].class_id // 3 for i in range(len(texts))] == group
     assert all((found[i].n_links > 0) == (group.count(group[i]) > 1) for i in range(len(texts)))
+    assert [found[i].n_links for i in range(len(texts))] == [len(p) for p in partners]
 
 
 def test_similar_texts_of_a_template_find_each_other(spark, monkeypatch):
