@@ -4,8 +4,9 @@ A page becomes a tree of block elements. Each node's density is its number of
 characters per tag, lowered where much of the text is links. The sum of its
 children's densities tells an article, with many dense paragraphs, from a
 single dense block. The smallest density on the path from the body to the
-node with the largest sum is the threshold: subtrees below it are left out,
-and of the others the part with the largest sum is taken whole.
+node with the largest sum is the threshold. The article's container holds that
+node and all subtrees beside the path that reach the threshold. All text of
+the container is returned, so short headings and paragraphs stay.
 
 Elements that never hold an article (menus, footers, forms, scripts) and
 those whose class, id or role says so (adverts, notices, comments) are cut
@@ -18,6 +19,7 @@ import math
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -31,10 +33,10 @@ TAG = re.compile(
 HINTS = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Their content isn't markup.
-RAW = frozenset("script style textarea title noscript template iframe svg math xmp noembed noframes".split())
+RAW = frozenset("script style textarea title noscript template iframe svg xmp noembed noframes annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold the article.
-CUT = RAW | frozenset("head nav header footer aside form button select dialog menu figure canvas object audio video".split())
+CUT = RAW | frozenset("head nav header footer aside form button select dialog menu canvas object audio video".split())
 #: Words in an element's class, id or role that say the same.
 CUT_HINTS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer"
@@ -45,7 +47,9 @@ CUT_HINTS = re.compile(
 #: Elements within a line of text.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong"
-    " sub sup time tt u var wbr".split()
+    " sub sup time tt u var wbr"
+    " math menclose merror mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle"
+    " msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split()
 )
 #: An opening tag of the first kind closes an open element of the second.
 CLOSED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -178,27 +182,33 @@ def blocks(node: Node) -> list[str]:
     return [text for text in out if text]
 
 
+def container(nodes: list[Node]) -> Node:
+    """The node that holds the whole article, among measured nodes."""
+    top = max(nodes, key=lambda n: n.sum)
+    path = [top]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    threshold = min(n.density for n in path)
+    for child, node in pairwise(path):
+        if any(isinstance(p, Node) and p is not child and p.density >= threshold for p in node.parts):
+            top = node
+    above = path[path.index(top) :]
+    for name in ("article", "main"):
+        if named := [n for n in above if n.name == name]:
+            return named[-1]
+    # Without such an element, the article ends where mostly links would be added.
+    for node in above[1:]:
+        if 2 * (node.link_chars - top.link_chars) > node.chars - top.chars:
+            break
+        top = node
+    return top
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in page order, one a line."""
     nodes = in_order(parse(html or ""))
     measure(nodes)
-    best = max(nodes, key=lambda n: n.sum)
-    path, up = {best}, best
-    while up.parent:
-        up = up.parent
-        path.add(up)
-    threshold = min(n.density for n in path)
-    # Beside the path, dense subtrees belong to the article as well.
-    out: list[str] = []
-    stack: list[Node] = [nodes[0]]
-    while stack:
-        node = stack.pop()
-        if node is best or node not in path:
-            if node is best or node.density >= threshold:
-                out += blocks(node)
-        else:
-            stack.extend(reversed([p for p in node.parts if isinstance(p, Node)]))
-    return "\n".join(out)
+    return "\n".join(blocks(container(nodes)))
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:

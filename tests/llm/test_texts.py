@@ -87,6 +87,20 @@ def test_main_text_leaves_out_what_is_no_article():
     assert main_text.main_text("just text") == "just text"
 
 
+def test_main_text_returns_the_whole_article():
+    # Made-up pages.
+    long = [f"Paragraph {i} tells a good part of the story, and goes on for quite a while." for i in range(5)]
+    body = "".join(f"<p>{x}</p>" for x in long)
+    links = "<div>" + "".join(f"<a href=/{i}>Story number {i}</a> " for i in range(20)) + "</div>"
+    for name in ("article", "main", "div"):
+        page = f"<body>{links}<{name}><h1>Title</h1>Bare text<div>{body}</div><section><p>Short.</p></section></{name}></body>"
+        assert main_text.main_text(page).split("\n") == ["Title", "Bare text", *long, "Short."]
+    extra = "<figure><img src=x><table><tr><td>7</td></tr></table><figcaption>A caption</figcaption></figure>"
+    formula = "<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds.</p>"
+    found = main_text.main_text(f"<article>{body}{extra}{formula}</article>").split("\n")
+    assert found == [*long, "7", "A caption", "So x=2 holds."]
+
+
 def test_main_text_of_odd_pages(spark):
     pages = [None, "", "<", "<p>", "</div></p>", "<!-- open", "<script>never closed", "<article><p>cut o", "<div>" * 3000 + "deep"]
     found = main_text.extract(spark.createDataFrame(list(enumerate(pages)), "page_id long, html string"))
