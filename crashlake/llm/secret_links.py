@@ -4,8 +4,8 @@ Strong candidates are reported wherever they stand: assignments to secret
 names, access key ids and long hexadecimal runs. Weak candidates (a bare
 40-character key, a host with a port or path, an address with a login) are
 common in harmless text. They are reported only if a complementary part
-stands within the same scope: a run of text without an empty line, and at
-most ``REACH`` characters away.
+stands within the same scope: a run of text without an empty line, however
+long.
 
 Each text is searched whole and on its own, so no text waits for another. A
 NULL text counts as an empty one and has no spans.
@@ -23,16 +23,13 @@ from pyspark.sql import DataFrame
 from crashlake.llm.ragged import pieces
 from crashlake.session import ship_library
 
-#: Characters between the starts of two parts of one credential.
-REACH = 400
-
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: Weak candidates: a bare secret key and an endpoint.
-BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/=])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
+BARE_KEY = re.compile(r"(?<![A-Za-z0-9+/])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])")
 ENDPOINT = re.compile(r"https?://[A-Za-z0-9.-]+(?::[0-9]+)?(?:/[^\s\"'<>]*)?")
 SCOPE_END = re.compile(r"\n[ \t\r]*\n")
 
@@ -62,8 +59,8 @@ def linked_spans(text: str, strong: list[Span]) -> list[Span]:
 
     def near(kinds: tuple[str, ...], at: int) -> bool:
         scope = bisect_left(ends, at)
-        low = max(at - REACH, ends[scope - 1] if scope else 0)
-        high = min(at + REACH, ends[scope] if scope < len(ends) else len(text))
+        low = ends[scope - 1] if scope else 0
+        high = ends[scope] if scope < len(ends) else len(text)
         return any(bisect_left(starts[k], low) < bisect_right(starts[k], high) for k in kinds)
 
     return [span for span in weak if all(near(kinds, span[0]) for kinds in COMPLEMENTS[span[2]])]

@@ -125,3 +125,14 @@ def test_secrets_and_linked_parts(spark):
     assert found[3].spans == f"access:3:{3 + len(key_id)}"
     assert (found[4].n_assign, found[4].n_access, found[4].n_hex) == (1, 0, 1)
     assert found[4].strong.startswith("assign:0:20,hex:")
+
+
+def test_parts_of_a_credential_anywhere_in_their_scope():
+    # Credentials made up for this test.
+    key_id, bare = "AKIA" + "Q7" * 8, "aB3" * 13 + "Z"
+    settings = "".join(f"option_{i} = {i}\n" for i in range(100))
+    text = f"AWS_ACCESS_KEY_ID={key_id}\n{settings}AWS_SECRET_ACCESS_KEY={bare}\n{settings}https://store.example.com/bucket\n"
+    found = secret_links.linked_spans(text, secret_links.strong_spans(text))
+    assert [(text[a:b], kind) for a, b, kind in found] == [(bare, "bare_key"), ("https://store.example.com/bucket", "endpoint")]
+    apart = text.replace(settings, settings + "\n")
+    assert secret_links.linked_spans(apart, secret_links.strong_spans(apart)) == []
