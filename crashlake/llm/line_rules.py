@@ -19,10 +19,9 @@ from crashlake.llm.text_columns import once
 WHITE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 
-#: The last visible character of a sentence, with closing quotes or brackets after it.
-SENTENCE_END = r"""[.!?:;…。！？؟।][\])}"'”’»›]*[\x20\x09-\x0D]*$"""
-#: Characters at a line's end that are searched for it.
-MAX_TAIL = 40
+#: The last character of a sentence, and what may stand after it: white space, closing quotes and brackets.
+SENTENCE_ENDS = ".!?:;…。！？؟।"
+AFTER_END = " \t\n\x0b\f\r" + "])}\"'”’»›"
 #: Menu-like lines: several separators, a bare link list, or a lone menu word.
 NAVIGATION = (
     r"^(?:[^|›»·•]*[|›»·•]){3}"
@@ -59,7 +58,7 @@ def _visible(words: Column) -> Column:
 
 def line_passes(line: Column) -> Column:
     """Whether one line survives: a sentence end, no navigation, no boilerplate."""
-    ends_well = F.substring(line, -MAX_TAIL, MAX_TAIL).rlike(SENTENCE_END)
+    ends_well = F.substring(F.rtrim(line, F.lit(AFTER_END)), -1, 1).isin(*SENTENCE_ENDS)
     return ends_well & ~((F.length(line) <= MAX_NOTICE_CHARS) & (line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)))
 
 

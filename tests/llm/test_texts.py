@@ -47,6 +47,13 @@ def test_line_rules_drop_bad_lines_and_keep_prose(spark):
     assert not poor.kept and not poor.base_failed
 
 
+def test_line_rules_keep_sentences_in_padded_lines(spark):
+    ends = [".", '."', ".)  ", ". »", "?" + " " * 500, "!”\t\r", "." + ")" * 60]
+    prose = [" ".join(f"word{i}x{k}" for k in range(12)) + end for i, end in enumerate(ends)]
+    (row,) = line_rules.clean_lines(rows_of(spark, ["\n".join([*prose, "no end" + " " * 50])])).collect()
+    assert row.kept and row.clean_text == "\n".join(prose)
+
+
 @pytest.fixture(scope="module")
 def ranks_file():
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
