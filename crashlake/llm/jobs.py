@@ -14,8 +14,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.llm import byte_bpe, curve_shards, line_dedup, line_rules, main_text, ngram_join, phrase_index
-from crashlake.llm import secret_links, token_blocks
+from crashlake.llm import byte_bpe, curve_shards, fill_middle, importance_sample, line_dedup, line_rules, main_text
+from crashlake.llm import near_dedup, ngram_join, phrase_index, secret_links, token_blocks
 
 N_SHARDS = 40
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -112,3 +112,29 @@ def byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     )
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight of every document by its likeness to the benchmark, and the order of those drawn."""
+    return importance_sample.resample(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-equal texts of every document, and whether it stays as the group's first."""
+    found = near_dedup.near_duplicates(table(spark, folder, "documents"))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def middle_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """Cuts and form of every document's fill-in-the-middle example, and digests of it and of the text rebuilt from it."""
+    made = fill_middle.fill_in_middle(table(spark, folder, "documents"))
+    text = fill_middle.restored(F.col("output"), F.col("form"))
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(text, 256).alias("restored_sha256"),
+    )

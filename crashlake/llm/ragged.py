@@ -57,3 +57,21 @@ def chunks(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 
 WIDE_SPACE = r"[\s\p{Z}\x0B\x1C-\x1F\x{85}] | [\s\p{Z}\x0B\x1C-\x1F\x{85}]"
+
+
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.RecordBatch]:
+    """The rows of each value of the integer columns ``keys``; equal ones must follow one another."""
+    held, last = [], None
+    for batch in batches:
+        if not len(batch):
+            continue
+        values = np.column_stack([batch.column(k).to_numpy() for k in keys])
+        cuts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1).tolist(), len(batch)]
+        for start, stop in zip(cuts[:-1], cuts[1:], strict=True):
+            if held and (start or (values[0] != last).any()):
+                yield pa.concat_batches(held)
+                held = []
+            held.append(batch.slice(start, stop - start))
+        last = values[-1]
+    if held:
+        yield pa.concat_batches(held)
