@@ -179,31 +179,39 @@ def connect(cell: pa.RecordBatch, percent: int) -> np.ndarray:
     return group
 
 
-def links(rows: DataFrame, cells: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between similar texts that meet in a cell.
-
-    ``cells`` has a row for each text and cell: ``id``, the cell's numbers
-    ``region``, ``chunk`` and ``guests``, and the text's ``group`` and ``visits``.
-    """
+def with_sets(rows: DataFrame, cells: DataFrame, size: int) -> DataFrame:
+    """The texts that meet others: ``id``, ``cells`` and ``shingles``, the text's full set."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             found, offsets = shingles(batch.column("text"), size)
             lists = pa.ListArray.from_arrays(offsets.astype(np.int32), found.view(np.int64))
             yield pa.record_batch({"id": batch.column("id"), "cells": batch.column("cells"), "shingles": lists})
 
+    # Merged at every size: a broadcast of the ids would only do while few texts have partners.
+    met = rows.join(gathered(cells).hint("merge"), "id").select("id", "text", "cells")
+    return met.mapInArrow(run, f"id long, cells {met.schema['cells'].dataType.simpleString()}, shingles array<long>")
+
+
+def gathered(cells: DataFrame) -> DataFrame:
+    """Each text's cells in one row."""
+    return cells.groupBy("id").agg(F.collect_list(F.struct("region", "chunk", "guests", "group", "visits")).alias("cells"))
+
+
+def links(placed: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between similar texts that meet in a cell.
+
+    ``placed`` holds each text's ``id``, ``shingles`` and ``cells``: each
+    cell's numbers, and the text's group and whether it visits there.
+    """
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in runs(batches, ["region", "chunk", "guests"]):
             before, after = cell.column("group").to_numpy(), connect(cell, percent)
             some = np.flatnonzero(before != after)
             yield pa.record_batch({"a": before[some], "b": after[some]})
 
-    place = F.struct("region", "chunk", "guests", "group", "visits")
-    # Merged at every size: a broadcast of the ids would only do while few texts have partners.
-    met = rows.join(cells.groupBy("id").agg(F.collect_list(place).alias("cells")).hint("merge"), "id")
-    kind = met.schema["cells"].dataType.simpleString()
-    dealt = met.select("id", "text", "cells").mapInArrow(sets, f"id long, cells {kind}, shingles array<long>")
-    dealt = dealt.select("id", "shingles", F.inline("cells")).repartition("region", "chunk", "guests")
+    dealt = placed.select("id", "shingles", F.inline("cells")).repartition("region", "chunk", "guests")
     return dealt.sortWithinPartitions("region", "chunk", "guests", "id").mapInArrow(compare, "a long, b long").distinct()
 
 
@@ -248,11 +256,12 @@ def near_duplicates(
     met = stored(regions(texts), "regions")
     chunk = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / REGION))
     cells = met.select("id", "region", chunk.alias("chunk"), F.lit(0).cast("long").alias("guests"), F.col("id").alias("group"), F.lit(False).alias("visits"))
-    near = stored(links(rows, cells, size, percent), "links")
+    sets = stored(with_sets(rows, cells, size), "shingle-sets")
+    near = stored(links(sets, percent), "links")
     classes = components(near)
     across = stored(visits(met.where(F.col("n") > REGION), classes), "visits")
     if not across.isEmpty():
-        classes = components(near.union(links(rows, across, size, percent)))
+        classes = components(near.union(links(sets.drop("cells").join(gathered(across), "id"), percent)))
 
     known = texts.select("set_a", "set_b", F.col("id").alias("text_id")).join(classes.withColumnRenamed("id", "text_id"), "text_id", "left")
     found = signed.select("id", "n", "set_a", "set_b").join(known, ["set_a", "set_b"])
