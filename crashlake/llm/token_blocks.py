@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,6 +39,14 @@ TAIL = struct.Struct("<8sQQ")
 MAGIC = b"PFORIDS1"
 #: Blocks decoded at once.
 READ_BLOCKS = 2048
+#: Text bytes encoded at once.
+PIECE = 6 << 20
+#: Parts given to the tokenizer at once, parts remembered by a worker, and characters of the longest of them.
+ENCODED_AT_ONCE = 10_000
+REMEMBERED = 1_500_000
+LONGEST_REMEMBERED = 60
+#: Marks that a tokenizer never joins to the word before them.
+MARKS = ".,;:!?"
 
 
 def pack(ids: np.ndarray, start: int = 0) -> tuple[bytes, np.ndarray]:
@@ -143,12 +152,51 @@ def read_file(path: str) -> Iterator[tuple[int, int, np.ndarray, bool]]:
                     left = int(docs["n"][doc]) if doc < n_docs else 0
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(content: bytes):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_buffer(content)
+class WordIds:
+    """Ids of the parts that texts are cut into; those met before are remembered."""
+
+    def __init__(self, content: bytes) -> None:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_buffer(content)
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, new: list[str]) -> None:
+        # What the library returns for a part takes far more memory than its ids.
+        for start in range(0, len(new), ENCODED_AT_ONCE):
+            group = new[start : start + ENCODED_AT_ONCE]
+            for part, found in zip(group, self.tokenizer.encode_batch_fast(group, add_special_tokens=False), strict=True):
+                self.known[part] = array("I", found.ids).tobytes()
+
+    def __call__(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all parts one after another, and the parts' offsets in them."""
+        known = self.known
+        new = [part for part in parts if part not in known]
+        if new:
+            # A word is encoded once, whatever marks follow it.
+            words = [part.rstrip(MARKS) for part in new]
+            words = [word if word and word[-1].isalnum() else part for word, part in zip(words, new, strict=True)]
+            marks = [part[len(word) :] for word, part in zip(words, new, strict=True)]
+            self._encode([part for part in {*words, *marks} if part not in known])
+            for part, word, mark in zip(new, words, marks, strict=True):
+                if mark:
+                    known[part] = known[word] + known[mark]
+        ids = [known[part] for part in parts]
+        if len(known) > REMEMBERED:
+            known.clear()
+        for part in new:
+            if len(part) > LONGEST_REMEMBERED:
+                known.pop(part, None)
+                known.pop(part.rstrip(MARKS), None)
+        offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)) // 4)
+        return np.frombuffer(b"".join(ids), np.uint32), offsets
+
+
+@lru_cache(maxsize=1)
+def word_ids(content: bytes) -> WordIds:
+    """The worker's own memory of ids, which it keeps from task to task."""
+    return WordIds(content)
 
 
 def write_ids(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -158,7 +206,8 @@ def write_ids(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc
     ids in all files before it. A NULL text counts as an empty one and has
     only its end id. Rows with equal keys stand next to each other. Keys are
     integers. ``tokenizer_file`` must treat texts between spaces
-    independently, as tokenizers that drop white space do.
+    independently, and ``MARKS`` after a word apart from it, as tokenizers of
+    words do.
     """
     spark = docs.sparkSession
     ship_library(spark)
@@ -167,15 +216,14 @@ def write_ids(docs: DataFrame, tokenizer_file: str, end_id: int, key: str = "doc
         sent = spark.sparkContext.broadcast(f.read())
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        tokenizer = _tokenizer(sent.value)
-        for batch in pieces(batches, "text"):
+        known = word_ids(sent.value)
+        for batch in pieces(batches, "text", PIECE):
             parts, codes, offsets = chunks(batch.column("text").cast(pa.string()).fill_null(""))
-            found = [e.ids for e in tokenizer.encode_batch_fast([*parts, ""], add_special_tokens=False)]
-            found[-1] = [end_id]  # every document picks the end id last
-            part_offsets = offsets_of(np.array([len(x) for x in found], np.int64))
-            flat = np.fromiter((i for x in found for i in x), np.uint32, part_offsets[-1])
+            found, part_offsets = known(parts)
+            found, part_offsets = np.append(found, np.uint32(end_id)), np.append(part_offsets, part_offsets[-1] + 1)
+            # Every document picks the end id last.
             codes = np.insert(codes, offsets[1:], len(parts))
-            ids, ends = gather(flat, part_offsets, codes)
+            ids, ends = gather(found, part_offsets, codes)
             yield batch.column("key").to_numpy(), np.diff(ends[offsets + np.arange(len(offsets))]), ids
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
