@@ -38,7 +38,7 @@ DOC_INDEX = np.dtype([("key", "<i8"), ("n", "<i8")])
 TAIL = struct.Struct("<8sQQ")
 MAGIC = b"PFORIDS1"
 #: Blocks decoded at once.
-READ_BLOCKS = 2048
+READ_BLOCKS = 512
 #: Text bytes encoded at once.
 PIECE = 6 << 20
 #: Parts given to the tokenizer at once, parts remembered by a worker, and characters of the longest of them.
@@ -63,8 +63,8 @@ def pack(ids: np.ndarray, start: int = 0) -> tuple[bytes, np.ndarray]:
     parts: list[bytes] = [b""] * n_blocks
     for width in np.unique(index["width"]):
         own = np.flatnonzero(index["width"] == width)
-        bits = (rest[own][:, :, None] >> np.arange(width, dtype=np.uint32)) & np.uint32(1)
-        packed = np.packbits(bits.astype(np.uint8).reshape(len(own), -1), axis=1, bitorder="little")
+        bits = np.unpackbits(rest[own].astype("<u4").view(np.uint8).reshape(len(own), BLOCK, 4), axis=2, count=width, bitorder="little")
+        packed = np.packbits(bits.reshape(len(own), -1), axis=1, bitorder="little")
         high = (rest[own].astype(np.uint64) >> np.uint64(width)).astype("<u4")
         for k, block in enumerate(own):
             at = np.flatnonzero(high[k])
@@ -84,9 +84,9 @@ def unpack(blocks: bytes, index: np.ndarray) -> np.ndarray:
         size = int(width) * BLOCK // 8
         packed = raw[starts[own][:, None] + np.arange(size)]
         bits = np.unpackbits(packed, axis=1, bitorder="little").reshape(len(own), BLOCK, int(width))
-        values = np.zeros((len(own), BLOCK), np.uint32)
-        for bit in range(int(width)):
-            values |= bits[:, :, bit].astype(np.uint32) << np.uint32(bit)
+        whole = np.zeros((len(own), BLOCK, 32), np.uint8)
+        whole[:, :, :width] = bits
+        values = np.packbits(whole, axis=2, bitorder="little").view("<u4")[:, :, 0]
         for k, block in enumerate(own):
             if n := int(index["patches"][block]):
                 at = starts[block] + size
