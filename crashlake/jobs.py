@@ -477,8 +477,11 @@ def convert_extracts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Publish all tables, metadata and rejects together; returns each table's row count."""
-    return convert_extracts(spark, root)
+    """Publish all tables, metadata and rejects together; returns each table's row count.
+
+    Repeated keys stop the load.
+    """
+    return conversion.convert_extracts(spark, root, fresh_path(spark, "warehouse"), loaded_at=REPORT_LOADED_AT)
 
 
 def cluster_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -95,20 +95,25 @@ def load_tables(
     files: DataFrame | None = None,
     fail_on_duplicates: bool = True,
     loaded: dict[str, DataFrame] | None = None,
+    manifest: DataFrame | None = None,
+    headers: DataFrame | None = None,
 ) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
     """Typed tables (with lineage), rejects and report of the loadable files, gates applied.
 
     With ``fail_on_duplicates`` off, repeated keys are published as they
     are and left for ``duplicate_keys`` to report instead of failing the load.
     ``loaded`` holds the tables that the new ones will be added to.
+    ``manifest`` and ``headers`` replace the manifest of the landed files and
+    the header sets that their files mostly share.
     """
     landed = src.landed_files(spark, root)
-    manifest = mf.require_rows(mf.source_manifest(landed), f"no collision extract files under {root}")
+    if manifest is None:
+        manifest = mf.require_rows(mf.source_manifest(landed), f"no collision extract files under {root}")
     if files is None:
         years = mf.complete_years(manifest)
         mf.check_complete_years(manifest, years)
         files = mf.loadable_files(manifest, years)
-    drift = mf.header_drift(manifest, landed).join(files.select("file_id"), "file_id", "left_semi")
+    drift = mf.header_drift(manifest, landed, headers).join(files.select("file_id"), "file_id", "left_semi")
     mf.fail_on_any(drift.select("file_path", "problem", "detail"), "header drift", GateError)
 
     v = staged_verdicts(spark, root, files, work)

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.contract import KINDS
+from crashlake.contract import KIND_TABLES, KINDS, normalize_header
 from crashlake.functions.cells import WS_CLASS
 from crashlake.session import fresh_path
 
@@ -51,12 +51,12 @@ def _name_kind(path: F.Column) -> tuple[F.Column, F.Column, F.Column]:
     return matches, kind, year
 
 
-def source_manifest(landed: DataFrame) -> DataFrame:
-    """Landed files that are collision extracts lying directly in a drop folder."""
+def source_manifest(landed: DataFrame, folders: str = DROP_FOLDER) -> DataFrame:
+    """Landed files that are collision extracts lying directly in a folder whose name matches ``folders``."""
     path = F.col("file_path")
     matches, kind, year = _name_kind(path)
     folder_name = base_name(parent_folder(path))
-    return landed.where(matches & folder_name.rlike(DROP_FOLDER)).select(
+    return landed.where(matches & folder_name.rlike(folders)).select(
         "file_id",
         "file_path",
         kind.alias("kind"),
@@ -169,18 +169,25 @@ def normalized_headers(header_line: F.Column) -> F.Column:
     )
 
 
-def header_drift(manifest: DataFrame, landed: DataFrame) -> DataFrame:
+def contract_headers(spark: SparkSession) -> DataFrame:
+    """The normalized header set that the contract declares for each kind."""
+    rows = [(kind, sorted({normalize_header(h) for h in table.headers})) for kind, table in KIND_TABLES.items()]
+    return spark.createDataFrame(rows, "kind string, _declared array<string>")
+
+
+def header_drift(manifest: DataFrame, landed: DataFrame, declared: DataFrame | None = None) -> DataFrame:
     """Files whose header row does not match the declared header set of their kind.
 
-    The declared set of a kind is the normalized header set most of its
-    files share. The first problem wins: empty_file, repeated_header,
-    unknown_headers, missing_headers. ``detail`` lists offending headers.
+    Without ``declared``, the declared set of a kind is the normalized header
+    set most of its files share. The first problem wins: empty_file,
+    repeated_header, unknown_headers, missing_headers. ``detail`` lists
+    offending headers.
     """
     files = manifest.join(landed.select("file_id", "header_line"), "file_id", "left")
     empty = (F.col("size_bytes") == 0) | F.col("header_line").isNull()
     heads = files.withColumn("_h", F.when(~empty, normalized_headers(F.col("header_line"))))
     heads = heads.withColumn("_set", F.array_sort(F.array_distinct("_h")))
-    declared = (
+    mostly = (
         heads.where(F.col("_h").isNotNull())
         .groupBy("kind", "_set")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -188,7 +195,7 @@ def header_drift(manifest: DataFrame, landed: DataFrame) -> DataFrame:
         .agg(F.max_by("_set", F.struct("n", F.col("_set").cast("string"))).alias("_declared"))
     )
     # One declared header set per kind (three rows at most), so it is broadcast.
-    checked = heads.join(F.broadcast(declared), "kind", "left")
+    checked = heads.join(F.broadcast(mostly if declared is None else declared), "kind", "left")
     repeated = F.array_sort(
         F.array_distinct(
             F.filter("_h", lambda h: F.size(F.filter("_h", lambda x: x == h)) > 1)
