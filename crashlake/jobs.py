@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crashlake.contract import CRASHES, PARTIES, PEOPLE, VEHICLES, _cols
 from crashlake.functions.dictionary import standardize_colors as add_colors
 from crashlake.functions.dictionary import standardize_makes as add_makes
-from crashlake.operators import integrity, provenance, reports, typing_jobs
+from crashlake.operators import analysis, integrity, provenance, reports, typing_jobs
 from crashlake.operators.dictionary_audit import audit_dictionary
 from crashlake.operators.rejects import (
     child_group_rejects,
@@ -29,7 +29,7 @@ from crashlake.operators.rejects import (
 from crashlake.plans import build, warehouse
 from crashlake.plans import convert as conversion
 from crashlake.plans.typing import apply_contract, verdicts
-from crashlake.session import fresh_path
+from crashlake.session import fresh_path, stored
 from crashlake.streaming import monitor as streams
 from crashlake.sources import manifest as mf
 from crashlake.sources import tables as src
@@ -463,6 +463,36 @@ def approx_age_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_age_quantiles(build.accepted(party_verdicts(spark, root), PARTIES))
 
 
+# ---------------------------------------------------------------- analysis tables
+
+
+def current_reports(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.current_reports(build.accepted(crash_verdicts(spark, root), CRASHES))
+
+
+def crash_overview(spark: SparkSession, root: str) -> DataFrame:
+    kids = _children(spark, root)
+    crashes = build.accepted(crash_verdicts(spark, root), CRASHES)
+    return analysis.crash_overview(crashes, kids["parties"], kids["vehicles"], kids[PEOPLE.name])
+
+
+def crash_conditions(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.crash_conditions(build.accepted(crash_verdicts(spark, root), CRASHES))
+
+
+def crash_hotspots(spark: SparkSession, root: str, min_crashes: int = 2) -> DataFrame:
+    return analysis.crash_hotspots(build.accepted(crash_verdicts(spark, root), CRASHES), min_crashes)
+
+
+def suggest_makes(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.suggest_makes(stored(build_vehicles(spark, root), "vehicles"))
+
+
+def orphan_rows_by_year(spark: SparkSession, root: str) -> DataFrame:
+    crashes = build.accepted(crash_verdicts(spark, root), CRASHES)
+    return analysis.orphans_by_year(crashes, _children(spark, root), src.crash_cells(spark, root))
+
+
 # ---------------------------------------------------------------- whole loads and the warehouse
 #
 # These jobs write under the session's shared folder (spark.checkpoint.dir),

@@ -17,7 +17,7 @@ sources AS (
     SELECT 'injured_witness_passengers', file_id, record_no, source_file FROM person_cells
 ),
 defects AS (
-    SELECT table_name, file_id, record_no, 'ragged' AS scope, 'wrong_field_count' AS reason FROM ragged
+    SELECT table_name, file_id, record_no, 'ragged' AS scope, 'field_count' AS reason FROM ragged
     UNION ALL
     SELECT table_name, file_id, record_no, 'row', reason FROM invalid
     UNION ALL
