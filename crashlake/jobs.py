@@ -132,6 +132,11 @@ def person_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return verdicts(src.person_cells(spark, root), PEOPLE)
 
 
+def staged_party_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """The typed party records kept in the shared folder, for jobs that use both parties and vehicles."""
+    return stored(party_verdicts(spark, root), "party-verdicts")
+
+
 def build_crashes(spark: SparkSession, root: str) -> DataFrame:
     return build.accepted(crash_verdicts(spark, root), CRASHES).drop("source_file")
 
@@ -233,18 +238,17 @@ def audit_dictionaries(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- integrity
 
 
-def vehicles_with_lineage(spark: SparkSession, root: str) -> DataFrame:
-    return build.build_vehicles(
-        party_verdicts(spark, root), src.make_aliases(spark, root), src.color_aliases(spark, root), lineage=True
-    )
+def _vehicles(spark: SparkSession, root: str, verdict: DataFrame, lineage: bool = False) -> DataFrame:
+    return build.build_vehicles(verdict, src.make_aliases(spark, root), src.color_aliases(spark, root), lineage=lineage)
 
 
 def duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
+    pv = staged_party_verdicts(spark, root)
     parts = [
         integrity.duplicate_keys(build.accepted(crash_verdicts(spark, root), CRASHES), "crashes", CRASHES.key),
-        integrity.duplicate_keys(build.accepted(party_verdicts(spark, root), PARTIES), "parties", PARTIES.key),
+        integrity.duplicate_keys(build.accepted(pv, PARTIES), "parties", PARTIES.key),
         integrity.duplicate_keys(build.accepted(person_verdicts(spark, root), PEOPLE), PEOPLE.name, PEOPLE.key),
-        integrity.duplicate_keys(vehicles_with_lineage(spark, root), "vehicles", VEHICLES.key),
+        integrity.duplicate_keys(_vehicles(spark, root, pv, lineage=True), "vehicles", VEHICLES.key),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -261,12 +265,10 @@ def key_collisions(spark: SparkSession, root: str, loaded_up_to: int = KEY_COLLI
 
 
 def _children(spark: SparkSession, root: str, with_vehicles: bool = True) -> dict[str, DataFrame]:
-    pv = party_verdicts(spark, root)
+    pv = staged_party_verdicts(spark, root) if with_vehicles else party_verdicts(spark, root)
     kids = {"parties": build.accepted(pv, PARTIES)}
     if with_vehicles:
-        kids["vehicles"] = build.build_vehicles(
-            pv, src.make_aliases(spark, root), src.color_aliases(spark, root), lineage=True
-        )
+        kids["vehicles"] = _vehicles(spark, root, pv, lineage=True)
     kids[PEOPLE.name] = build.accepted(person_verdicts(spark, root), PEOPLE)
     return kids
 
@@ -300,11 +302,11 @@ def linked_subset(spark: SparkSession, root: str, ids=LINKED_SUBSET_IDS) -> Data
 
 
 def published_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    pv = party_verdicts(spark, root)
+    pv = staged_party_verdicts(spark, root)
     return {
         "crashes": build.accepted(crash_verdicts(spark, root), CRASHES),
         "parties": build.accepted(pv, PARTIES),
-        "vehicles": build.build_vehicles(pv, src.make_aliases(spark, root), src.color_aliases(spark, root)),
+        "vehicles": _vehicles(spark, root, pv),
         PEOPLE.name: build.accepted(person_verdicts(spark, root), PEOPLE),
     }
 
@@ -402,9 +404,8 @@ def childless_crashes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def vehicles_per_party(spark: SparkSession, root: str) -> DataFrame:
-    pv = party_verdicts(spark, root)
-    vehicles = build.build_vehicles(pv, src.make_aliases(spark, root), src.color_aliases(spark, root))
-    return reports.vehicles_per_party(build.accepted(pv, PARTIES), vehicles)
+    pv = staged_party_verdicts(spark, root)
+    return reports.vehicles_per_party(build.accepted(pv, PARTIES), _vehicles(spark, root, pv))
 
 
 def time_resolution_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -516,7 +517,9 @@ def publish_warehouse(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_tables(spark: SparkSession, root: str) -> DataFrame:
     dest = fresh_path(spark, "clustered")
-    return warehouse.cluster_tables(spark, published_tables(spark, root), dest)
+    # Counted, sampled and written: typed once for all three.
+    tables = {name: stored(table, name) for name, table in published_tables(spark, root).items()}
+    return warehouse.cluster_tables(spark, tables, dest)
 
 
 def warehouse_catalog(spark: SparkSession, root: str) -> DataFrame:
