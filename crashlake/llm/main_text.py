@@ -10,7 +10,8 @@ the container is returned, so short headings and paragraphs stay.
 
 Elements that never hold an article (menus, footers, forms, scripts) and
 those whose class, id or role says so (adverts, notices, comments) are cut
-before densities are measured. A NULL or empty page has an empty text.
+before densities are measured, unless they must hold the article. A NULL or
+empty page has an empty text.
 """
 
 from __future__ import annotations
@@ -27,23 +28,32 @@ from pyspark.sql import DataFrame
 from crashlake.llm.ragged import pieces
 from crashlake.session import ship_library
 
+# A value in quotation marks may hold any character. Where such a mark is never
+# closed, the tag ends at the first angle bracket, so no text is searched twice.
 TAG = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*?)>", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:(?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+(?=>)|[^>]*+))>""", re.DOTALL
 )
-HINTS = re.compile(r"""(?:class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+#: What is left of a page that was cut off inside a tag.
+CUT_OFF = re.compile(r"<[a-zA-Z/!?][^>]*\Z")
+HINTS = re.compile(r"""(?:^|\s)(class|id|role)\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 
 #: Their content isn't markup.
 RAW = frozenset("script style textarea title noscript template iframe svg xmp noembed noframes annotation annotation-xml".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that never hold the article.
 CUT = RAW | frozenset("head nav header footer aside form button select dialog menu canvas object audio video".split())
-#: Words in an element's class, id or role that say the same.
-CUT_HINTS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?|consent|disqus|footer"
-    r"|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pager|pagination|popup|promo\w*|related|repl(?:y|ies)"
-    r"|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+#: Names for the parts of a page that are no article, as an element's class, id or role.
+ASIDE = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent contentinfo"
+    " cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice pager pagination popup"
+    " promo promotion related replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+#: What such a name may be followed by, as in "comment-list".
+OF_ASIDE = frozenset("area articles bar block box buttons container form icons item items links list posts section slot stories unit wrapper".split())
+#: "has-sidebar" tells of a sidebar elsewhere.
+ELSEWHERE = frozenset("has no with without".split())
+#: Elements of the article itself, whatever they are called.
+NEVER_ASIDE = frozenset("article main section h1 h2 h3 h4 h5 h6".split())
 #: Elements within a line of text.
 INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong"
@@ -59,18 +69,52 @@ KEEP_OPEN = frozenset("ul ol dl table body article section main div blockquote".
 class Node:
     """A block element: its parts are texts and nodes in page order."""
 
-    __slots__ = ("chars", "cut", "density", "link_chars", "link_tags", "name", "parent", "parts", "sum", "tags")
+    __slots__ = ("aside", "chars", "cut", "density", "link_chars", "link_tags", "name", "parent", "parts", "sum", "tags")
 
-    def __init__(self, name: str, parent: Node | None, cut: bool):
-        self.name, self.parent, self.cut, self.parts = name, parent, cut, []
+    def __init__(self, name: str, parent: Node | None, cut: bool, aside: bool = False):
+        self.name, self.parent, self.cut, self.aside, self.parts = name, parent, cut, aside, []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.sum = 0.0
 
 
+def names_aside(attributes: str) -> bool:
+    """Whether a whole class name, id or role says that an element is no part of the article."""
+    for kind, *values in HINTS.findall(attributes):
+        for name in "".join(values).lower().split():
+            parts = re.split("[_-]+", name)
+            if ELSEWHERE.isdisjoint(parts) and (
+                parts[-1] in ASIDE or (kind.lower() == "class" and parts[0] in ASIDE and parts[-1] in OF_ASIDE)
+            ):
+                return True
+    return False
+
+
+def without_asides(root: Node) -> Node:
+    """The tree without the parts named as no article.
+
+    One that holds most of the page's text stays, unless an article or main
+    element stands outside of all such parts.
+    """
+    nodes, sizes, within = in_order(root), {}, {id(root): False}
+    for node in nodes[1:]:
+        within[id(node)] = node.aside or within[id(node.parent)]
+    for node in reversed(nodes):
+        sizes[id(node)] = sizes.get(id(node), 0) + node.chars
+        if node.parent:
+            sizes[id(node.parent)] = sizes.get(id(node.parent), 0) + sizes[id(node)]
+    marked = any(node.name in ("article", "main") and sizes[id(node)] and not within[id(node)] for node in nodes)
+    for node in nodes:
+        node.parts = [
+            p for p in node.parts if isinstance(p, str) or not p.aside or (not marked and 2 * sizes[id(p)] > sizes[id(root)])
+        ]
+    return root
+
+
 def parse(html: str) -> Node:
     """The tree of block elements, with characters and tags counted in each node."""
     root = node = Node("body", None, False)
     at, in_link, end = 0, False, len(html)
+    last = html.rfind(">") + 1  # no tag ends after it
 
     def add(text: str) -> None:
         if text and not node.cut:
@@ -81,9 +125,12 @@ def parse(html: str) -> Node:
             node.link_chars += size * in_link
 
     while at < end:
-        m = TAG.search(html, at)
+        m = TAG.search(html, at, last)
+        if m and m[0].startswith("<!--") and not m[0].endswith("-->"):
+            add(html[at : m.start()])
+            break
         if not m:
-            add(html[at:])
+            add(CUT_OFF.sub("", html[at:]))
             break
         add(html[at : m.start()])
         at = m.end()
@@ -127,12 +174,12 @@ def parse(html: str) -> Node:
             stop = re.compile(r"</head\s*>|(?=<body[\s>])", re.IGNORECASE).search(html, at)
             at = stop.end() if stop else at
             continue
-        hints = " ".join(a or b or c for a, b, c in HINTS.findall(m[3])) if "=" in m[3] else ""
-        child = Node(name, node, node.cut or name in CUT or bool(hints and CUT_HINTS.search(hints)))
+        aside = name not in NEVER_ASIDE and "=" in m[3] and names_aside(m[3])
+        child = Node(name, node, node.cut or name in CUT, aside)
         if not child.cut:
             node.parts.append(child)
         node, in_link = child, False
-    return root
+    return without_asides(root)
 
 
 def in_order(root: Node) -> list[Node]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import collections
 import os
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -143,3 +144,24 @@ def test_parts_of_a_credential_anywhere_in_their_scope():
     assert [(text[a:b], kind) for a, b, kind in found] == [(bare, "bare_key"), ("https://store.example.com/bucket", "endpoint")]
     apart = text.replace(settings, settings + "\n")
     assert secret_links.linked_spans(apart, secret_links.strong_spans(apart)) == []
+
+
+def test_main_text_of_pages_cut_off_inside_a_tag():
+    # Made-up pages; each one must end in far less than a second.
+    for rest in ('<a title="' + '"' * 1001, "<a title='x\" " * 1000, "<p " * 20_000, '<a b="' * 20_000, "<!-- " + "-" * 10**5, "=" * 10**5):
+        start = time.monotonic()
+        assert main_text.main_text(f"<article><p>Some text.</p>{rest}").startswith("Some text.")
+        assert time.monotonic() - start < 1
+
+
+@pytest.mark.parametrize(
+    "opening",
+    ['class="content has-sidebar"', 'aria-label="How to share a banner"', 'class="elementor-widget-theme-post-content"', 'class="widget"', 'id="main"'],
+)
+def test_main_text_does_not_depend_on_the_names_of_the_article(opening):
+    long = [f"Paragraph {i} tells a good part of the story, and goes on for quite a while." for i in range(5)]
+    body = "".join(f"<p>{x}</p>" for x in long)
+    page = f"""<body><div class="top-menu"><a href=/>Home</a></div><div {opening}><h2 id="header-files">Header files</h2>{body}
+      <section id="related-work"><h2>Related work</h2><p>Others did it too.</p></section>
+      <div class="comment-list"><p>A reader's remark.</p></div></div><div id="footer">Imprint</div></body>"""
+    assert main_text.main_text(page).split("\n") == ["Header files", *long, "Related work", "Others did it too."]
