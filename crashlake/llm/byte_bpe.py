@@ -7,15 +7,16 @@ of pairs, and the matrix closes the gap. Rows without a pair left are done.
 Texts then pick their pieces' ids, and decoding picks the ids' bytes.
 
 A NULL text counts as an empty one and has no ids. Repeated rows are encoded
-alike. A single piece of very many bytes without a break is merged whole, at
-a cost that grows with the square of its length.
+alike. A single piece of very many bytes takes too many rounds for a matrix; its
+pairs are merged in the same order from a heap.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ NO_PAIR = np.int64(1) << 40
 PAD = -1
 #: Cells of one matrix.
 MATRIX_CELLS = 1 << 20
+#: Bytes of a piece that is merged from a heap.
+LONG_PIECE = 2000
 
 
 class PairTable:
@@ -96,6 +99,7 @@ class ByteBpe:
                     keys.append(left << 20 | right)
                     merged.append(rank)
         self.pairs = PairTable(np.array(keys, np.int64), np.array(merged, np.int64))
+        self.pair_lists = keys, merged
         self.split = regex.compile(SPLIT_PATTERN)
 
     def _merge(self, ids: np.ndarray) -> np.ndarray:
@@ -127,6 +131,30 @@ class ByteBpe:
                 ranks[there, side[there]] = self.pairs.find(ids[there, side[there]], ids[there, side[there] + 1])
         return out
 
+    @cached_property
+    def pair_ranks(self) -> dict[int, int]:
+        return dict(zip(*self.pair_lists, strict=True))
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """Final ids of one long piece. A heap finds each next pair, so the time stays in proportion to the length."""
+        ranks, n = self.pair_ranks, len(ids)
+        after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
+        heap = [(rank, i) for i in range(n - 1) if (rank := ranks.get(ids[i] << 20 | ids[i + 1])) is not None]
+        heapify(heap)
+        while heap:
+            rank, i = heappop(heap)
+            j = after[i]
+            # An entry is out of date if either id of its pair has been merged since.
+            if ids[i] < 0 or j >= n or ranks.get(ids[i] << 20 | ids[j]) != rank:
+                continue
+            ids[i], ids[j], after[i] = rank, PAD, after[j]
+            if after[j] < n:
+                before[after[j]] = i
+            for left in (before[i], i):
+                if left >= 0 and after[left] < n and (new := ranks.get(ids[left] << 20 | ids[after[left]])) is not None:
+                    heappush(heap, (new, left))
+        return [x for x in ids if x >= 0]
+
     def encode_pieces(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of every piece one after another, and their offsets."""
         known = np.array([self.ranks.get(p, PAD) for p in found], np.int64)
@@ -135,7 +163,11 @@ class ByteBpe:
         raw = self.byte_ids[np.frombuffer(b"".join(found), np.uint8)]
         counts = np.where(known >= 0, 1, 0)
         done: list[tuple[np.ndarray, np.ndarray]] = []
-        todo = np.flatnonzero(known < 0)
+        for piece in np.flatnonzero((known < 0) & (sizes > LONG_PIECE)):
+            merged = np.array(self._merge_long(raw[starts[piece] : starts[piece + 1]].tolist()), np.int64)
+            counts[piece] = len(merged)
+            done.append((np.array([piece]), merged))
+        todo = np.flatnonzero((known < 0) & (sizes <= LONG_PIECE))
         todo = todo[np.argsort(sizes[todo], kind="stable")]
         while len(todo):
             # Sorted by length, so a bucket ends where padding or its size would grow too large.

@@ -20,23 +20,28 @@ WHITE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 
 #: The last character of a sentence, and what may stand after it: white space, closing quotes and brackets.
-SENTENCE_ENDS = ".!?:;…。！？؟।"
+SENTENCE_ENDS = ".!?:;…。！？؟।۔။።։។"
+#: Letters of scripts that write no mark at a sentence's end.
+UNMARKED = r"[\p{IsThai}\p{IsLao}]"
 AFTER_END = " \t\n\x0b\f\r" + "])}\"'”’»›"
-#: Menu-like lines: several separators, a bare link list, or a lone menu word.
-NAVIGATION = (
-    r"^(?:[^|›»·•]*[|›»·•]){3}"
-    r"|(?i:^(?:home|menu|search|log ?in|sign (?:in|up)|register|next|previous|back to top|skip to content"
+#: Menu-like lines: several separators, or a lone menu word.
+SEPARATORS = "|›»·•"
+NAVIGATION = f"^(?:[^{SEPARATORS}]*[{SEPARATORS}]){{3}}"
+LONE_MENU_WORD = (
+    r"(?i:^(?:home|menu|search|log ?in|sign (?:in|up)|register|next|previous|back to top|skip to content"
     r"|read more|share this|contact us|about us|site ?map)\W*$)"
 )
 #: Notices that pages repeat and no reader needs.
 BOILERPLATE = (
     r"(?i:\b(?:all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|uses? cookies"
     r"|enable javascript|lorem ipsum|subscribe to our|released under the [\w .-]+ licen[sc]e"
-    r"|licensed under the)\b|^\s*(?:copyright|©))"
+    r"|licensed under the)\b|^\s*(?:copyright|©)[^.!?]*)"
 )
 
-#: A longer line is prose, even if it mentions a licence or holds separators.
-MAX_NOTICE_CHARS = 200
+#: A notice takes up at least this share of its line, and separators this one of a menu. Below, the line is prose that
+#: mentions a licence or holds a few separators.
+NOTICE_SHARE = 0.05
+SEPARATOR_SHARE = 0.015
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -58,8 +63,12 @@ def _visible(words: Column) -> Column:
 
 def line_passes(line: Column) -> Column:
     """Whether one line survives: a sentence end, no navigation, no boilerplate."""
-    ends_well = F.substring(F.rtrim(line, F.lit(AFTER_END)), -1, 1).isin(*SENTENCE_ENDS)
-    return ends_well & ~((F.length(line) <= MAX_NOTICE_CHARS) & (line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)))
+    last = F.substring(F.rtrim(line, F.lit(AFTER_END)), -1, 1)
+    size = F.length(line)
+    menu = line.rlike(NAVIGATION) & (F.length(F.translate(line, SEPARATORS, "")) <= (1 - SEPARATOR_SHARE) * size)
+    lone = line.rlike(LONE_MENU_WORD)
+    notice = line.rlike(BOILERPLATE) & (F.length(F.regexp_extract(line, BOILERPLATE, 0)) >= NOTICE_SHARE * size)
+    return (last.isin(*SENTENCE_ENDS) | last.rlike(UNMARKED)) & ~(menu | lone | notice)
 
 
 def _repeated_words(words: Column) -> Column:
@@ -74,18 +83,13 @@ def _repeated_words(words: Column) -> Column:
         return F.aggregate(new, F.lit(0).cast("long"), lambda total, n: total + n)
 
     def repeated(hashes: Column) -> Column:
-        def among(again: Column) -> Column:
-            places = F.filter(
-                F.sequence(F.lit(0), F.size(hashes) - 1), lambda i: F.array_contains(again, F.get(hashes, i))
-            )
-            return once(places, covered)
+        # Sorted by hash, equal windows are neighbours, so no window is searched for among all others.
+        def again(ordered: Column) -> Column:
+            return F.filter(ordered, lambda w, i: (w["h"] == F.get(ordered, i - 1)["h"]) | (w["h"] == F.get(ordered, i + 1)["h"]))
 
-        def neighbours(ordered: Column) -> Column:
-            return F.array_distinct(F.filter(ordered, lambda h, i: h == F.get(ordered, i + 1)))
-
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(
-            once(once(F.sort_array(hashes), neighbours), among)
-        )
+        placed = F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("i")))
+        places = F.sort_array(F.transform(once(F.sort_array(placed), again), lambda w: w["i"]))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0).cast("long")).otherwise(once(places, covered))
 
     def hashes(ws: Column) -> Column:
         return F.transform(

@@ -165,3 +165,44 @@ def test_main_text_does_not_depend_on_the_names_of_the_article(opening):
       <section id="related-work"><h2>Related work</h2><p>Others did it too.</p></section>
       <div class="comment-list"><p>A reader's remark.</p></div></div><div id="footer">Imprint</div></body>"""
     assert main_text.main_text(page).split("\n") == ["Header files", *long, "Related work", "Others did it too."]
+
+
+def test_line_rules_judge_languages_by_their_own_sentence_ends(spark):
+    # Invented words in several scripts.
+    words = {"۔": "لفظ", "။": "စာ", "።": "ቃል", "։": "բառ", "": "คำ"}
+    for end, word in words.items():
+        text = "\n".join(" ".join(f"{word * (1 + i)}{k}{word}" for k in range(12)) + end for i in range(6))
+        (row,) = line_rules.clean_lines(rows_of(spark, [text])).collect()
+        assert row.kept and row.clean_text == text
+
+
+def test_long_lines_are_judged_by_the_share_of_a_notice(spark):
+    prose = " ".join(f"word{k}" for k in range(100))
+    lines = [f"{prose}, all rights reserved, {prose}.", "All rights reserved by us.", " | ".join(f"item{k}" for k in range(200)) + ".", f"{prose} | {prose} | a | {prose}."]
+    (row,) = line_rules.clean_lines(rows_of(spark, ["\n".join(lines)])).collect()
+    assert row.clean_text.split("\n") == [lines[0], lines[3]]
+
+
+def test_time_grows_with_the_length_of_repetitive_texts(spark):
+    def seconds(n):
+        text = " ".join(f"w{i % (n // 2)}" for i in range(n))
+        start = time.monotonic()
+        (row,) = line_rules.clean_lines(rows_of(spark, [text])).select("n_words", "n_repeat_words").collect()
+        assert (row.n_words, row.n_repeat_words) == (n, n)
+        return time.monotonic() - start
+
+    seconds(1000)
+    assert seconds(400_000) < 20 * max(1, seconds(40_000))
+
+
+def test_long_pieces_merge_like_short_ones(ranks_file, monkeypatch):
+    with open(ranks_file, "rb") as f:
+        bpe = byte_bpe.coder(f.read())
+    random = np.random.default_rng(2)
+    runs = ["".join(random.choice(list("abcdeéñß"), n)) for n in (1, 2, 3, 50, 1500)] + ["a" * 1999, "ab" * 700]
+    short = bpe.encode(pa.array(runs))
+    monkeypatch.setattr(byte_bpe, "LONG_PIECE", 0)
+    assert all((a == b).all() for a, b in zip(short, bpe.encode(pa.array(runs)), strict=True))
+    start = time.monotonic()
+    bpe.encode(pa.array(["".join(random.choice(list("abcdefgh"), 500_000))]))
+    assert time.monotonic() - start < 30
