@@ -1,110 +1,108 @@
-"""Cell rules on hand-made cells, one case per row, odd cases included."""
+"""Cell rules over generated cells: values written out in every accepted form, and forms broken in one place."""
 
 from __future__ import annotations
 
 import datetime as dt
-
-import pytest
+import random
+import sys
 
 from crashlake.functions.cells import CellSpec, type_cells
 
+SPACES = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace()]
+
 
-def typed(spark, rule, values):
-    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k int, c string")
-    out = type_cells(df, ["k"], [CellSpec("v", rule, ("c",))]).orderBy("k").collect()
+def typed(spark, rule, *columns):
+    """Value and error of each row of cells under a rule."""
+    names = [f"c{i}" for i in range(len(columns))]
+    rows = spark.createDataFrame(list(enumerate(zip(*columns, strict=True))), f"k int, c struct<{', '.join(f'{n}: string' for n in names)}>")
+    out = type_cells(rows.select("k", "c.*"), ["k"], [CellSpec("v", rule, tuple(names))]).orderBy("k").collect()
     return [(r["v"], r["v__err"]) for r in out]
 
 
-def test_text_strips_unicode_whitespace_and_keeps_zeros(spark):
-    got = typed(spark, "text", ["  0109 ", "\t Café de  Paris　", "   ", "", None, " x "])
-    assert got == [("0109", None), ("Café de  Paris", None), (None, None), (None, None), (None, None), ("x", None)]
-
-
-def test_integers(spark):
-    cells = [" 55 ", "-1", "+7", "007", "9223372036854775807", "-9223372036854775808",
-             "9223372036854775808", "1.5", "1,000", "12 34", "1_0", "٣", "0x10", "", None]
-    got = typed(spark, "int", cells)
-    assert got[:6] == [(55, None), (-1, None), (7, None), (7, None), (2**63 - 1, None), (-(2**63), None)]
-    assert got[6] == (None, "out_of_range")
-    assert all(g == (None, "not_an_integer") for g in got[7:13])
-    assert got[13:] == [(None, None), (None, None)]
-
-
-def test_reals(spark):
-    cells = ["-117.050468", "120", "0.000", ".5", "1e3", "1.2.3", "N/A", "nan", "-inf",
-             "Infinity", "1e400", "1_0.5", "0x1p3", "1d", "north"]
-    got = typed(spark, "real", cells)
-    assert got[:5] == [(-117.050468, None), (120.0, None), (0.0, None), (0.5, None), (1000.0, None)]
-    assert [e for _, e in got[5:]] == [
-        "not_a_number", "not_a_number", "not_finite", "not_finite", "not_finite", "not_finite",
-        "not_a_number", "not_a_number", "not_a_number", "not_a_number",
-    ]
-    assert all(v is None for v, _ in got[5:])
-
-
-def test_booleans(spark):
-    got = typed(spark, "bool", ["True", "true", "FALSE", " false ", "Yes", "No", "1", "0", "F", "M", ""])
-    assert got[:4] == [(True, None), (True, None), (False, None), (False, None)]
-    assert all(g == (None, "not_a_boolean") for g in got[4:10])
-    assert got[10] == (None, None)
-
-
-def test_datetimes(spark):
-    cells = [
-        "2/8/2016 10:15:00 AM", "02/08/2016 10:15:00 PM", "1/1/2020 12:00:00 AM", "1/1/2020 12:30:00 PM",
-        "3/9/2025 2:30:00 AM", "2/ 5/2016  7:05:09   pm", "2016-02-08 10:15:00", "2/8/2016",
-        "2/8/2016 10:15 AM", "13/1/2016 1:00:00 AM", "1/1/2016 25:00:00 AM", "2/30/2016 1:00:00 AM",
-        "1/1/0000 1:00:00 AM", "1/1/2016 1:00:60 AM",
-    ]
-    got = typed(spark, "datetime", cells)
-    assert got[:6] == [
-        (dt.datetime(2016, 2, 8, 10, 15), None),
-        (dt.datetime(2016, 2, 8, 22, 15), None),
-        (dt.datetime(2020, 1, 1, 0, 0), None),
-        (dt.datetime(2020, 1, 1, 12, 30), None),
-        # Daylight-saving change day in the session zone: stays 02:30.
-        (dt.datetime(2025, 3, 9, 2, 30), None),
-        (dt.datetime(2016, 2, 5, 19, 5, 9), None),
-    ]
-    assert all(g == (None, "not_a_datetime") for g in got[6:])
-
-
-def test_date_and_time_split(spark):
-    df = spark.createDataFrame([(1, "3/9/2025 2:30:00 AM"), (2, "1/1/2020 12:00:00 AM"), (3, "bad")], "k int, c string")
-    out = type_cells(df, ["k"], [CellSpec("d", "date", ("c",)), CellSpec("t", "time", ("c",))]).orderBy("k").collect()
-    assert [(r["d"], r["t"], r["t__err"]) for r in out] == [
-        (dt.date(2025, 3, 9), "02:30:00", None),
-        (dt.date(2020, 1, 1), "00:00:00", None),
-        (None, None, "not_a_datetime"),
-    ]
-
-
-@pytest.mark.parametrize(
-    "cell,expected",
-    [("0", "0000"), ("750", "0750"), ("7:50", "0750"), ("10:5", "1005"), ("2500", "2500"), ("UNK", "UNK"),
-     ("7:50:00", "7:50:00"), ("12:34 PM", "12:34 PM"), ("123456", "123456"), (" 0750 ", "0750"), ("", None)],
-)
-def test_clock_text(spark, cell, expected):
-    assert typed(spark, "clock", [cell]) == [(expected, None)]
-
-
-def test_time_resolution(spark):
-    rows = [
-        ("1/1/2020 7:50:00 AM", "0750", "07:50:00"),
-        ("1/1/2020 12:00:00 AM", "0000", "00:00:00"),
-        ("1/1/2020 12:00:00 AM", "750", "07:50:00"),
-        ("1/1/2020 7:50:00 AM", "1520", "15:20:00"),
-        ("1/1/2020 7:50:00 AM", "2500", "07:50:00"),
-        ("1/1/2020 7:50:00 AM", "2559", "07:50:00"),
-        ("1/1/2020 12:00:00 AM", "2501", None),
-        ("1/1/2020 12:00:00 AM", "", None),
-        ("", "2400", None),
-        ("", "1360", None),
-        ("", "UNK", None),
-        ("", "10:5", "10:05:00"),
-        ("not a date", "0815", "08:15:00"),
-        ("1/1/2020 7:50:31 AM", "", "07:50:31"),
-    ]
-    df = spark.createDataFrame([(i, a, b) for i, (a, b, _) in enumerate(rows)], "k int, d string, c string")
-    out = type_cells(df, ["k"], [CellSpec("r", "resolved", ("d", "c"))]).orderBy("k").collect()
-    assert [r["r"] for r in out] == [e for _, _, e in rows]
+def padded(texts):
+    return [SPACES[i % len(SPACES)] + t + SPACES[(7 * i) % len(SPACES)] for i, t in enumerate(texts)]
+
+
+def test_every_kind_of_white_space_is_stripped_from_text(spark):
+    inner = [f"0{a}b{a}{a}c" for a in SPACES if a not in "\r\n"]
+    blank = [a + b for a, b in zip(SPACES, reversed(SPACES), strict=True)]
+    assert typed(spark, "text", padded(inner) + blank + [None]) == [(t, None) for t in inner] + [(None, None)] * (len(blank) + 1)
+
+
+def test_integers_come_back_from_their_digits(spark):
+    draw = random.Random(1)
+    numbers = [draw.randint(-(2**63), 2**63 - 1) >> draw.randint(0, 62) for _ in range(60)]
+    forms = [f"{'-' if n < 0 else draw.choice(['', '+'])}{'0' * draw.randint(0, 3)}{abs(n)}" for n in numbers]
+    assert typed(spark, "int", padded(forms)) == [(n, None) for n in numbers]
+    beyond = [str(sign * (2**63 + k)) for sign in (1, -1) for k in (1, 10**5)]
+    assert typed(spark, "int", beyond) == [(None, "out_of_range")] * 4
+    broken = [f"4{c}2" for c in ", _.eE-+x/'" + chr(0x669)]
+    assert typed(spark, "int", broken) == [(None, "not_an_integer")] * len(broken)
+
+
+def test_reals_come_back_from_their_shortest_form(spark):
+    draw = random.Random(2)
+    numbers = [draw.uniform(-1, 1) * 10.0 ** draw.randint(-30, 30) for _ in range(60)]
+    assert typed(spark, "real", padded(map(repr, numbers))) == [(n, None) for n in numbers]
+    endless = [f"{sign}{word}" for sign in ("", "+", "-") for word in ("NaN", "INF", "infinity", f"{10**5}e{305}")]
+    assert typed(spark, "real", endless) == [(None, "not_finite")] * len(endless)
+    broken = [f"8{c}25" for c in ",_ xdf/'"] + ["e5", ".", "-", "6e", "7.5.", "0b1"]
+    assert typed(spark, "real", broken) == [(None, "not_a_number")] * len(broken)
+
+
+def test_only_the_two_words_are_booleans(spark):
+    def cases(word):
+        return ["".join(c.upper() if i >> k & 1 else c for k, c in enumerate(word)) for i in range(1 << len(word))]
+
+    for word in ("true", "false"):
+        assert typed(spark, "bool", padded(cases(word))) == [(word == "true", None)] * (1 << len(word))
+        shorter = [word[:k] + word[k + 1 :] for k in range(len(word))]
+        assert typed(spark, "bool", shorter) == [(None, "not_a_boolean")] * len(word)
+
+
+def moments(n):
+    """Moments over 200 years, with each hour that daylight saving skips or repeats in the session's zone."""
+    draw = random.Random(3)
+    found = [dt.datetime(1900, 1, 1) + dt.timedelta(seconds=draw.randrange(200 * 365 * 86400)) for _ in range(n)]
+    return found + [dt.datetime(2023, m, d, h, 30) for m, d in ((3, 12), (11, 5)) for h in range(4)]
+
+
+def written(at, pad=""):
+    hour = at.hour % 12 or 12
+    return f"{at.month:{pad}}/{at.day:{pad}}/{at.year} {hour:{pad}}:{at:%M:%S} {'AP'[at.hour // 12]}M"
+
+
+def test_datetimes_keep_their_wall_clock_time(spark):
+    every = moments(60)
+    forms = [written(at, "02" if i % 2 else "") for i, at in enumerate(every)]
+    forms = [f.lower() if i % 3 else f for i, f in enumerate(forms)]
+    assert typed(spark, "datetime", padded(forms)) == [(at, None) for at in every]
+    assert typed(spark, "date", forms) == [(at.date(), None) for at in every]
+    assert typed(spark, "time", forms) == [(f"{at:%H:%M:%S}", None) for at in every]
+
+
+def test_datetimes_with_one_field_out_of_range_are_errors(spark):
+    good = {"month": "6", "day": "30", "year": "2021", "hour": "11", "minute": "05", "second": "59", "half": "PM"}
+    wrong = {"month": ["0", "14", ""], "day": ["31", "0"], "year": ["21", "0000"], "hour": ["0", "13"], "minute": ["60", "5"], "second": ["61", ""], "half": ["", "XM"]}
+    cells = ["{month}/{day}/{year} {hour}:{minute}:{second} {half}".format(**good | {k: v}) for k, values in wrong.items() for v in values]
+    cells += [at.isoformat(sep) for at in moments(2) for sep in " T"]
+    assert typed(spark, "datetime", cells) == [(None, "not_a_datetime")] * len(cells)
+
+
+def test_clock_text_is_padded_to_four_digits(spark):
+    times = [(h, m) for h in range(24) for m in (0, 4, 37)]
+    for form in ("{h}:{m}", "{h:02}:{m:02}", "{h}{m:02}"):
+        assert typed(spark, "clock", [form.format(h=h, m=m) for h, m in times]) == [(f"{h:02}{m:02}", None) for h, m in times]
+    others = ["9999", "noon", "1:2:3", "11:05 am", "00715", "-5", "a:b"]
+    assert typed(spark, "clock", padded(others)) == [(t, None) for t in others]
+
+
+def test_the_clock_text_wins_over_the_merged_time(spark):
+    day = dt.datetime(2022, 7, 9)
+    merged = [day, day.replace(hour=6, minute=41, second=13), None]
+    clocks = {"0000": "00:00:00", "1906": "19:06:00", "5:9": "05:09:00", "2460": None, "4000": None, "dusk": None, "": None}
+    rows = [(m, c) for m in merged for c in clocks]
+    # Midnight stands for no time, unless the clock text says so itself.
+    fallback = {merged[0]: None, merged[1]: "06:41:13", None: None}
+    found = typed(spark, "resolved", [m and written(m) for m, _ in rows], [c for _, c in rows])
+    assert [v for v, _ in found] == [clocks[c] or fallback[m] for m, c in rows]

@@ -2,32 +2,43 @@
 
 from __future__ import annotations
 
+import pytest
+
+from crashlake.functions import dictionary
 from crashlake.functions.dictionary import standardize_colors, standardize_makes
 from crashlake.operators.dictionary_audit import audit_dictionary
 
-MAKES = [("TOYT", "TOYOTA"), ("TOYO", "TOYOTA"), ("TOYOTA", "TOYOTA"), ("MERZ", "MERCEDES-BENZ"),
-         ("MERC", "MERCURY"), ("DUP", "ZETA"), ("DUP", "ALPHA")]
-COLORS = [("BLK", "BLACK"), ("WHI", "WHITE"), ("WHT", "WHITE"), ("DBL", "DARK BLUE"), ("BLUE- DARK", "DARK BLUE"),
-          ("RED", "RED")]
+MAKES = [("ZORRO", "ZORRO"), ("ZR", "ZORRO"), ("ZRX", "ZORREX"), ("TWO", "LATER"), ("TWO", "EARLIER")]
+COLORS = [("TEAL", "TEAL"), ("TL", "TEAL"), ("PLUM", "PLUM"), ("PALE-PLUM", "PALE PLUM"), ("OCHRE", "OCHRE"), ("SAND", "SAND")]
+SEPARATORS = ("/", "\\", " AND ", " & ", "\tand\u00a0")
 
 
-def test_makes_exact_lookup(spark):
+def test_makes_are_looked_up_whole(spark):
     aliases = spark.createDataFrame(MAKES, "alias string, make string")
-    raw = ["TOYT", "toyota", " toyo ", "MERZ", "MERC", "UNKNOWN", "TOY", "DUP", None]
-    df = spark.createDataFrame([(i, r) for i, r in enumerate(raw)], "k int, make_raw string")
-    got = [r["make"] for r in standardize_makes(df, "make_raw", aliases).orderBy("k").collect()]
-    assert got == ["TOYOTA", "TOYOTA", "TOYOTA", "MERCEDES-BENZ", "MERCURY", None, None, "ALPHA", None]
+    expected = {"zorro": "ZORRO", "\u3000Zr ": "ZORRO", "ZRX": "ZORREX", "ZRXX": None, "Z R": None, "two": "EARLIER", "": None, None: None}
+    found = standardize_makes(spark.createDataFrame([(r,) for r in expected], "make_raw string"), "make_raw", aliases)
+    assert {r["make_raw"]: r["make"] for r in found.collect()} == expected
+
+
+def colour_model(text):
+    """The first two different known colours of a text, by plain Python."""
+    known, parts = dict(COLORS), [text.upper()]
+    for separator in SEPARATORS:
+        parts = [piece for part in parts for piece in part.split(separator.upper())]
+    names = list(dict.fromkeys(known[p.strip()] for p in parts if p.strip() in known))
+    return (*names, None, None)[:2]
 
 
-def test_colour_split_and_lookup(spark):
+@pytest.mark.parametrize("literal_limit", [dictionary.MAP_LITERAL_LIMIT, 0])
+def test_colours_of_all_pairs_and_separators(spark, monkeypatch, literal_limit):
+    # With a limit of 0, the lookup goes the way of very large dictionaries.
+    monkeypatch.setattr(dictionary, "MAP_LITERAL_LIMIT", literal_limit)
     aliases = spark.createDataFrame(COLORS, "alias string, color string")
-    raw = ["BLK/WHI", "BLK\\WHI", "BLK AND WHI", "BLK & WHI", "BLK/WHI/RED", "WHT", "/WHI", "WHI//", "WHI/WHI",
-           "CHARTREUSE/WHI", "DBL", "BLUE- DARK", "UNK", "/", "blk and whi", "BLKANDWHI", None]
-    df = spark.createDataFrame([(i, r) for i, r in enumerate(raw)], "k int, color_raw string")
-    got = [(r["color"], r["color_secondary"]) for r in standardize_colors(df, "color_raw", aliases).orderBy("k").collect()]
-    bw, w = ("BLACK", "WHITE"), ("WHITE", None)
-    assert got == [bw, bw, bw, bw, bw, w, w, w, w, w, ("DARK BLUE", None), ("DARK BLUE", None),
-                   (None, None), (None, None), bw, (None, None), (None, None)]
+    words = ["teal", "TL", "Plum", "pale-plum", "fog", ""]
+    texts = [a + s + b for s in SEPARATORS for a in words for b in words] + ["TL/fog/plum/sand", "tealandplum", "plum-teal"]
+    rows = spark.createDataFrame([(t,) for t in sorted(set(texts))] + [(None,)], "color_raw string")
+    found = {r["color_raw"]: (r["color"], r["color_secondary"]) for r in standardize_colors(rows, "color_raw", aliases).collect()}
+    assert found == {t: colour_model(t) for t in texts} | {None: (None, None)}
 
 
 def test_audit_finds_each_defect(spark):
