@@ -489,6 +489,11 @@ def suggest_makes(spark: SparkSession, root: str) -> DataFrame:
     return analysis.suggest_makes(stored(build_vehicles(spark, root), "vehicles"))
 
 
+def injuries_by_make(spark: SparkSession, root: str) -> DataFrame:
+    parties = build.parties_with_make(party_verdicts(spark, root), src.make_aliases(spark, root))
+    return analysis.injuries_by_make(build.accepted(person_verdicts(spark, root), PEOPLE), parties)
+
+
 def orphan_rows_by_year(spark: SparkSession, root: str) -> DataFrame:
     crashes = build.accepted(crash_verdicts(spark, root), CRASHES)
     return analysis.orphans_by_year(crashes, _children(spark, root), src.crash_cells(spark, root))

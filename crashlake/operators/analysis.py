@@ -112,6 +112,24 @@ def suggest_makes(vehicles: DataFrame) -> DataFrame:
     )
 
 
+def injuries_by_make(people: DataFrame, parties: DataFrame) -> DataFrame:
+    """People per make of their vehicle and extent of injury, each person counted once.
+
+    A person who matches several parties is split equally over them. Both
+    sides are counted per key first, so the catch-all collision id meets
+    itself in a few rows. ``parties`` holds each party's ``make``.
+    """
+    keys = ["collision_id", "party_number"]
+    held = people.groupBy(*keys, "extent_of_injury_code").agg(F.count("*").alias("persons"))
+    makes = parties.groupBy(*keys, "make").agg(F.count("*").alias("n"))
+    matches = makes.groupBy(*keys).agg(F.sum("n").alias("matches"), F.collect_list(F.struct("make", "n")).alias("makes"))
+    met = held.join(matches, keys).select("extent_of_injury_code", "persons", "matches", F.inline("makes"))
+    return met.groupBy("make", "extent_of_injury_code").agg(
+        F.sum(F.col("persons") * F.col("n") / F.col("matches")).alias("people"),
+        F.coalesce(F.sum(F.when(F.col("matches") == 1, F.col("persons"))), F.lit(0)).alias("certain_people"),
+    )
+
+
 def orphans_by_year(parents: DataFrame, children: dict[str, DataFrame], parent_cells: DataFrame) -> DataFrame:
     """Child rows and orphans per table, folder and file year, beside the parent records that arrived there."""
     place = [parent_folder(F.col("source_file")).alias("folder"), name_year(F.col("source_file")).alias("year")]

@@ -8,14 +8,16 @@ and NULL keys, which can never match, are set aside before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlake.contract import METADATA_NOT_NULL, METADATA_RECORD_TYPES
+from crashlake.contract import METADATA_NOT_NULL, METADATA_RECORD_TYPES, SOURCE_TABLES
 from crashlake.functions.cells import WHITESPACE
 from crashlake.operators.rejects import file_year
+from crashlake.session import ship_library
 
 
 def duplicate_keys(df: DataFrame, table_name: str, key: Sequence[str]) -> DataFrame:
@@ -147,16 +149,29 @@ def linked_subset(kinds: dict[str, tuple[DataFrame, Sequence[str]]], ids: Sequen
 
 
 def write_linked_subset(subset: DataFrame, dest: str) -> None:
-    """Write each kind's records as CSV text files, one folder per kind and file year."""
-    (
-        subset.withColumn("year", file_year(F.col("source_file")))
-        .repartition("table_name", "year")
-        .sortWithinPartitions("table_name", "year", "source_file", "record_no")
-        .select("table_name", "year", "record_text")
-        .write.partitionBy("table_name", "year")
-        .mode("errorifexists")
-        .text(dest)
-    )
+    """Write each kind's records as CSV files, one folder per kind and file year.
+
+    Every file starts with the kind's header row. A large year becomes several
+    files, written in parallel.
+    """
+    ship_library(subset.sparkSession)
+    headers = {t.name: ",".join(t.headers) for t in SOURCE_TABLES}
+
+    def with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            rows = []
+            for table, year, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (table, year) != last:
+                    last = table, year
+                    rows.append((table, year, headers[table]))
+                rows.append((table, year, text))
+            columns = zip(*rows, strict=True) if rows else ([], [], [])
+            yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, batch.schema, strict=True)], schema=batch.schema)
+
+    ordered = subset.withColumn("year", file_year(F.col("source_file"))).repartitionByRange("table_name", "year", "source_file", "record_no")
+    rows = ordered.sortWithinPartitions("table_name", "year", "source_file", "record_no").select("table_name", "year", "record_text")
+    rows.mapInArrow(with_headers, rows.schema).write.partitionBy("table_name", "year").mode("errorifexists").text(dest)
 
 
 def constraint_violations(tables: dict[str, DataFrame], metadata: DataFrame) -> DataFrame:

@@ -87,6 +87,14 @@ def build_vehicles(
     return rows.select(*(LINEAGE if lineage else []), *VEHICLES.column_names)
 
 
+def parties_with_make(party_verdicts: DataFrame, make_aliases: DataFrame) -> DataFrame:
+    """Accepted parties with the ``make`` of their record's first vehicle, NULL if it is unknown or there is none."""
+    first = F.get(F.filter("vehicles", lambda v: v["has_content"]), 0)
+    raw = F.when(F.col("vehicle_error").isNull(), first["make_raw"])
+    rows = party_verdicts.where("status = 'ok'").select("collision_id", "party_number", raw.alias("make_raw"))
+    return standardize_makes(rows, "make_raw", make_aliases)
+
+
 def empty_like(df: DataFrame) -> DataFrame:
     return df.limit(0)
 
@@ -97,6 +105,7 @@ __all__ = [
     "build_parties",
     "build_people",
     "build_vehicles",
+    "parties_with_make",
     "type_vehicle_groups",
     "unpivot_vehicles",
 ]

@@ -112,3 +112,14 @@ def test_orphans_stand_beside_the_crash_records_of_their_file_year(spark):
         ("parties", "/in/drop-1", 2021, 3, 1, 0),
         ("parties", "/in/drop-2", None, 3, 1, 0),
     }
+
+
+def test_each_person_counts_once_over_all_makes(spark):
+    people = [(1, 1, "A"), (1, 1, "A"), (1, 2, None), (2, 1, "B"), (None, 1, "B"), (1, None, "B")]
+    parties = [(1, 1, "ACME"), (1, 1, "ACME"), (1, 1, None), (1, 2, "BOLT"), (3, 1, "ACME"), (None, 1, "BOLT")]
+    found = analysis.injuries_by_make(
+        spark.createDataFrame(people, "collision_id long, party_number long, extent_of_injury_code string"),
+        spark.createDataFrame(parties, "collision_id long, party_number long, make string"),
+    )
+    got = {(r.make, r.extent_of_injury_code): (round(r.people, 9), r.certain_people) for r in found.collect()}
+    assert got == {("ACME", "A"): (round(4 / 3, 9), 0), (None, "A"): (round(2 / 3, 9), 0), ("BOLT", None): (1.0, 1)}

@@ -58,6 +58,6 @@ def test_linked_subset_writes_each_kind_per_year(spark, scratch):
     integrity.write_linked_subset(subset, str(scratch / "csv"))
     written = spark.read.text(str(scratch / "csv")).collect()
     assert {(r["table_name"], r["year"]) for r in written} == {("crashes", 2020), ("parties", 2021)}
-    crash_line = next(r["value"] for r in written if r["table_name"] == "crashes")
-    assert crash_line.startswith(" 100,")
-    assert '"a ""b"", c"' in crash_line
+    # The header row lets any CSV reader find the columns by name.
+    read = spark.read.csv(str(scratch / "csv/table_name=crashes"), header=True, escape='"', ignoreLeadingWhiteSpace=False).collect()
+    assert [(r["Collision Id"], r["Sketch Desc"]) for r in read] == [(" 100", 'a "b", c')]
