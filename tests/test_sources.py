@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from crashlake.contract import CRASHES, PARTIES, PEOPLE
+from crashlake.contract import CRASHES, PARTIES, PEOPLE, cell_name
 from crashlake.operators import integrity
 from crashlake.plans.convert import convert_extracts
 from crashlake.sources import manifest as mf
@@ -58,6 +58,7 @@ def test_linked_subset_writes_each_kind_per_year(spark, scratch):
     integrity.write_linked_subset(subset, str(scratch / "csv"))
     written = spark.read.text(str(scratch / "csv")).collect()
     assert {(r["table_name"], r["year"]) for r in written} == {("crashes", 2020), ("parties", 2021)}
+    sketch = next(h for h in CRASHES.headers if cell_name(h) == "sketch_desc")
     # The header row lets any CSV reader find the columns by name.
     read = spark.read.csv(str(scratch / "csv/table_name=crashes"), header=True, escape='"', ignoreLeadingWhiteSpace=False).collect()
-    assert [(r["Collision Id"], r["Sketch Desc"]) for r in read] == [(" 100", 'a "b", c')]
+    assert [(r["Collision Id"], r[sketch]) for r in read] == [(" 100", 'a "b", c')]
