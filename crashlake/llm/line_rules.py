@@ -24,24 +24,21 @@ SENTENCE_ENDS = ".!?:;…。！？؟।۔။።։។"
 #: Letters of scripts that write no mark at a sentence's end.
 UNMARKED = r"[\p{IsThai}\p{IsLao}]"
 AFTER_END = " \t\n\x0b\f\r" + "])}\"'”’»›"
-#: Menu-like lines: several separators, or a lone menu word.
-SEPARATORS = "|›»·•"
-NAVIGATION = f"^(?:[^{SEPARATORS}]*[{SEPARATORS}]){{3}}"
-LONE_MENU_WORD = (
-    r"(?i:^(?:home|menu|search|log ?in|sign (?:in|up)|register|next|previous|back to top|skip to content"
+#: Menu-like lines: several separators, a bare link list, or a lone menu word.
+NAVIGATION = (
+    r"^(?:[^|›»·•]*[|›»·•]){3}"
+    r"|(?i:^(?:home|menu|search|log ?in|sign (?:in|up)|register|next|previous|back to top|skip to content"
     r"|read more|share this|contact us|about us|site ?map)\W*$)"
 )
 #: Notices that pages repeat and no reader needs.
 BOILERPLATE = (
     r"(?i:\b(?:all rights reserved|cookie policy|privacy policy|terms of (?:use|service)|uses? cookies"
     r"|enable javascript|lorem ipsum|subscribe to our|released under the [\w .-]+ licen[sc]e"
-    r"|licensed under the)\b|^\s*(?:copyright|©)[^.!?]*)"
+    r"|licensed under the)\b|^\s*(?:copyright|©))"
 )
 
-#: A notice takes up at least this share of its line, and separators this one of a menu. Below, the line is prose that
-#: mentions a licence or holds a few separators.
-NOTICE_SHARE = 0.05
-SEPARATOR_SHARE = 0.015
+#: A longer line is prose, even if it mentions a licence or holds separators.
+MAX_NOTICE_CHARS = 200
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -64,11 +61,8 @@ def _visible(words: Column) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether one line survives: a sentence end, no navigation, no boilerplate."""
     last = F.substring(F.rtrim(line, F.lit(AFTER_END)), -1, 1)
-    size = F.length(line)
-    menu = line.rlike(NAVIGATION) & (F.length(F.translate(line, SEPARATORS, "")) <= (1 - SEPARATOR_SHARE) * size)
-    lone = line.rlike(LONE_MENU_WORD)
-    notice = line.rlike(BOILERPLATE) & (F.length(F.regexp_extract(line, BOILERPLATE, 0)) >= NOTICE_SHARE * size)
-    return (last.isin(*SENTENCE_ENDS) | last.rlike(UNMARKED)) & ~(menu | lone | notice)
+    ends_well = last.isin(*SENTENCE_ENDS) | last.rlike(UNMARKED)
+    return ends_well & ~((F.length(line) <= MAX_NOTICE_CHARS) & (line.rlike(NAVIGATION) | line.rlike(BOILERPLATE)))
 
 
 def _repeated_words(words: Column) -> Column:

@@ -176,13 +176,6 @@ def test_line_rules_judge_languages_by_their_own_sentence_ends(spark):
         assert row.kept and row.clean_text == text
 
 
-def test_long_lines_are_judged_by_the_share_of_a_notice(spark):
-    prose = " ".join(f"word{k}" for k in range(100))
-    lines = [f"{prose}, all rights reserved, {prose}.", "All rights reserved by us.", " | ".join(f"item{k}" for k in range(200)) + ".", f"{prose} | {prose} | a | {prose}."]
-    (row,) = line_rules.clean_lines(rows_of(spark, ["\n".join(lines)])).collect()
-    assert row.clean_text.split("\n") == [lines[0], lines[3]]
-
-
 def test_time_grows_with_the_length_of_repetitive_texts(spark):
     def seconds(n):
         text = " ".join(f"w{i % (n // 2)}" for i in range(n))
