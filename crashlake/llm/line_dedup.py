@@ -46,11 +46,26 @@ def _slot(key: Column) -> Column:
     return F.xxhash64(key)
 
 
+def _long_slot(line: Column, min_chars: int) -> Column:
+    """The hash of a line's key, or NULL if the key is too short to be shared."""
+    return F.when((F.length(line) >= min_chars) & (F.length(line_key(line)) >= min_chars), _slot(line_key(line)))
+
+
 def _fingerprint(key: Column) -> Column:
     """A second hash, independent of the first: a line is known by both."""
     return F.xxhash64(F.lit("fingerprint"), key)
 
 
+def _among(ordered: Column, value: Column) -> Column:
+    """Whether a sorted array without NULL holds the value, by binary search.
+
+    Steps of falling powers of two lead to the last element that isn't larger.
+    """
+    steps = F.transform(F.sequence(F.floor(F.log2(F.size(ordered))), F.lit(0), F.lit(-1)), lambda k: F.pow(F.lit(2), k).cast("int"))
+    at = F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.get(ordered, at + step) <= value, at + step).otherwise(at))
+    return F.get(ordered, at) == value
+
+
 def _halves(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
     """The two hashes of each row side by side."""
     return np.column_stack([rows.column(n).to_numpy() for n in ("slot", "fingerprint")]).view(np.uint64)
@@ -133,16 +148,13 @@ def drop_shared_lines(
         met.select("arrays", "id", "slot", "fingerprint")
         .mapInArrow(_probe(min_docs), "id long, slot long")
         .groupBy("id")
-        .agg(F.collect_set("slot").alias("_dropped"))
+        .agg(F.sort_array(F.collect_set("slot")).alias("_dropped"))
     )
 
     split = F.split(F.coalesce(F.col(text), F.lit("")), "\n")
-    stays = F.filter(
-        split,
-        lambda line: (F.length(line) < min_chars)
-        | ~F.array_contains("_dropped", _slot(line_key(line)))
-        | (F.length(line_key(line)) < min_chars),
-    )
+    # Each line's hash is worked out once, before the search that reads it many times.
+    hashed_lines = F.transform(split, lambda line: F.struct(line.alias("line"), _long_slot(line, min_chars).alias("slot")))
+    stays = F.filter(hashed_lines, lambda x: x["slot"].isNull() | ~_among(F.col("_dropped"), x["slot"]))["line"]
     joined = docs.join(dropped.withColumnRenamed("id", "_id"), F.col(key).cast("long") == F.col("_id"), "left")
     return (
         joined.withColumn("_kept", F.when(F.col("_dropped").isNull(), split).otherwise(stays))
