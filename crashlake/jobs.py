@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crashlake.contract import CRASHES, PARTIES, PEOPLE, VEHICLES, _cols
 from crashlake.functions.dictionary import standardize_colors as add_colors
 from crashlake.functions.dictionary import standardize_makes as add_makes
-from crashlake.operators import analysis, integrity, provenance, reports, typing_jobs
+from crashlake.operators import analysis, changes, incidents, integrity, provenance, reports, typing_jobs
 from crashlake.operators.dictionary_audit import audit_dictionary
 from crashlake.operators.rejects import (
     child_group_rejects,
@@ -499,6 +499,27 @@ def orphan_rows_by_year(spark: SparkSession, root: str) -> DataFrame:
     return analysis.orphans_by_year(crashes, _children(spark, root), src.crash_cells(spark, root))
 
 
+def secondary_crashes(spark: SparkSession, root: str, minutes: int = 120) -> DataFrame:
+    return incidents.secondary_crashes(build.accepted(crash_verdicts(spark, root), CRASHES), minutes)
+
+
+def locate_crashes(spark: SparkSession, root: str) -> DataFrame:
+    return incidents.locate_crashes(build.accepted(crash_verdicts(spark, root), CRASHES))
+
+
+def factor_combinations(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
+    return incidents.factor_combinations(build.accepted(crash_verdicts(spark, root), CRASHES), n)
+
+
+def report_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return changes.report_revisions(stored(build.accepted(crash_verdicts(spark, root), CRASHES), "crashes"))
+
+
+def value_shifts(spark: SparkSession, root: str) -> DataFrame:
+    crashes = build.accepted(crash_verdicts(spark, root), CRASHES)
+    return changes.value_shifts({CRASHES.name: crashes} | _children(spark, root))
+
+
 # ---------------------------------------------------------------- whole loads and the warehouse
 #
 # These jobs write under the session's shared folder (spark.checkpoint.dir),
