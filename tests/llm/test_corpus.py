@@ -7,6 +7,7 @@ import itertools
 import os
 import re
 import string
+import time
 import zlib
 
 import numpy as np
@@ -210,3 +211,13 @@ def test_documents_across_blocks_of_flat_files(spark, scratch):
             ends.append(len(values))
         starts = [0, *(e + 1 for e in ends)]
         assert found[name] == [(k, starts[k], e - starts[k]) for k, e in enumerate(ends)]
+
+
+def test_a_text_of_many_shared_lines_takes_time_in_proportion(spark):
+    lines = [f"This line number {i:06d} stands in every one of the documents." for i in range(30_000)]
+    rows = [(i, "\n".join([f"own {i}", *lines])) for i in range(5)]
+    start = time.monotonic()
+    found = {r.doc_id: r for r in line_dedup.drop_shared_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert time.monotonic() - start < 60
+    assert {i: (r.n_dropped, r.text) for i, r in found.items() if i < 4} == {i: (30_000, f"own {i}") for i in range(4)}
+    assert found[4].n_dropped == 0 and found[4].text == rows[4][1]

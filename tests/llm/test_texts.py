@@ -199,3 +199,19 @@ def test_long_pieces_merge_like_short_ones(ranks_file, monkeypatch):
     start = time.monotonic()
     bpe.encode(pa.array(["".join(random.choice(list("abcdefgh"), 500_000))]))
     assert time.monotonic() - start < 30
+
+
+def test_logins_passwords_and_hosts_link_without_an_access_key():
+    # Credentials made up for this test.
+    def kinds(text):
+        return [(text[a:b], kind) for a, b, kind in secret_links.linked_spans(text, secret_links.strong_spans(text))]
+
+    block = 'host: db.example.com:5432\nuser: "reporter\npassword: hunter2222\n'
+    assert kinds(block) == [('user: "reporter', "login"), ("host: db.example.com:5432", "endpoint")]
+    assert kinds(block.replace("password", "remark")) == []
+    assert kinds(block.replace("\npassword", "\n\npassword")) == []
+    assert kinds("see postgres://me:pw12@db/x and https://example.com") == [("postgres://me:pw12@db/x", "endpoint")]
+    start = time.monotonic()
+    for piece in ("a", "://", "://a:", "://a:b", "user", "host:", "a.", "user=ab "):
+        kinds(piece * 100_000)
+    assert time.monotonic() - start < 20
