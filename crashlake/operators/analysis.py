@@ -52,7 +52,7 @@ def crash_overview(crashes: DataFrame, parties: DataFrame, vehicles: DataFrame,
     }
     counted = distinct.groupBy("collision_id").agg(*(F.count_if(which).alias(name) for name, which in counts.items()))
     facts = ("crash_date", "crash_time", "number_injured", "number_killed")
-    joined = current_reports(crashes, *facts).join(counted, "collision_id", "left")
+    joined = current_reports(crashes, *facts).join(counted.hint("merge"), "collision_id", "left")
     return joined.select("collision_id", *facts, *(F.coalesce(name, F.lit(0)).alias(name) for name in counts))
 
 
@@ -123,7 +123,7 @@ def injuries_by_make(people: DataFrame, parties: DataFrame) -> DataFrame:
     held = people.groupBy(*keys, "extent_of_injury_code").agg(F.count("*").alias("persons"))
     makes = parties.groupBy(*keys, "make").agg(F.count("*").alias("n"))
     matches = makes.groupBy(*keys).agg(F.sum("n").alias("matches"), F.collect_list(F.struct("make", "n")).alias("makes"))
-    met = held.join(matches, keys).select("extent_of_injury_code", "persons", "matches", F.inline("makes"))
+    met = held.join(matches.hint("merge"), keys).select("extent_of_injury_code", "persons", "matches", F.inline("makes"))
     return met.groupBy("make", "extent_of_injury_code").agg(
         F.sum(F.col("persons") * F.col("n") / F.col("matches")).alias("people"),
         F.coalesce(F.sum(F.when(F.col("matches") == 1, F.col("persons"))), F.lit(0)).alias("certain_people"),
@@ -139,7 +139,7 @@ def orphans_by_year(parents: DataFrame, children: dict[str, DataFrame], parent_c
         counted = part if counted is None else counted.union(part)
     keys = parents.select("collision_id").distinct().withColumn("found", F.lit(True))
     orphan = F.col("collision_id").isNotNull() & F.col("found").isNull()
-    groups = counted.join(keys, "collision_id", "left").groupBy("table_name", "folder", "year").agg(
+    groups = counted.join(keys.hint("merge"), "collision_id", "left").groupBy("table_name", "folder", "year").agg(
         F.sum("n").alias("child_rows"), F.coalesce(F.sum(F.when(orphan, F.col("n"))), F.lit(0)).alias("orphan_rows")
     )
     arrived = parent_cells.groupBy(*place).agg(F.count("*").alias("crash_records")).toDF("_folder", "_year", "crash_records")

@@ -23,3 +23,9 @@ def cells(spark: SparkSession, table: Table, rows: list[dict], file_id: int = 1,
         f"{n} string" for n in names
     ) + ", overflow_cells string"
     return spark.createDataFrame(out, schema)
+
+
+def joins(df: DataFrame) -> dict[str, int]:
+    """How many joins of each kind the plan of a frame has."""
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    return {kind: plan.count(kind) for kind in ("BroadcastHashJoin", "SortMergeJoin")}

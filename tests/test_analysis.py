@@ -10,7 +10,7 @@ from crashlake.contract import CRASHES, PARTIES, PEOPLE
 from crashlake.operators import analysis
 from crashlake.operators.components import connected
 from crashlake.plans import build
-from tests.helpers import cells
+from tests.helpers import cells, joins
 
 
 def crashes_of(spark, rows):
@@ -123,3 +123,11 @@ def test_each_person_counts_once_over_all_makes(spark):
     )
     got = {(r.make, r.extent_of_injury_code): (round(r.people, 9), r.certain_people) for r in found.collect()}
     assert got == {("ACME", "A"): (round(4 / 3, 9), 0), (None, "A"): (round(2 / 3, 9), 0), ("BOLT", None): (1.0, 1)}
+
+
+def test_injuries_by_make_sends_no_parties_to_every_task(spark):
+    people = spark.range(4).selectExpr("id collision_id", "1L party_number", "'A' extent_of_injury_code")
+    parties = spark.range(3).selectExpr("id collision_id", "1L party_number", "'ACME' make")
+    found = analysis.injuries_by_make(people, parties)
+    assert [tuple(r) for r in found.collect()] == [("ACME", "A", 3.0, 3)]
+    assert joins(found) == {"BroadcastHashJoin": 0, "SortMergeJoin": 1}
