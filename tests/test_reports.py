@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crashlake.operators import integrity, provenance, reports
 from crashlake.sources import scan
+from tests.helpers import joins
 
 
 def test_alias_evidence_counts_only_vehicles_with_a_model(spark):
@@ -51,3 +52,15 @@ def test_local_paths_open_with_one_slash(scratch):
     (scratch / "x.csv").write_bytes(b"a,b\n")
     with scan._open(f"file:{scratch}/x.csv") as f:
         assert f.read() == b"a,b\n"
+
+
+def test_people_of_a_key_with_many_parties_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr(reports, "SHARED_FROM", 3)
+    people = spark.range(20).selectExpr("1L file_id", "id record_no", "id injured_witness_passenger_id", "7L collision_id", "id % 2 party_number")
+    parties = spark.range(10).selectExpr("id party_id", "7L collision_id", "1L party_number")
+    link = reports.person_party_link(people, parties)
+    found = sorted((r[0], r.party_id, r.match_count) for r in link.where("party_number = 1").collect())
+    assert found == [(person, party, 10) for person in range(1, 20, 2) for party in range(10)]
+    assert link.where("party_number = 0 AND party_id IS NULL AND match_count = 0").count() == 10
+    # Only the list of such keys is sent to every task, not the parties.
+    assert joins(link) == {"BroadcastHashJoin": 1, "SortMergeJoin": 2}
