@@ -12,7 +12,7 @@ from crashlake.operators.rejects import StrictLoadError
 from crashlake.plans import convert, warehouse
 from crashlake.sources.tables import CELL_TABLES
 from crashlake.streaming import monitor
-from tests.helpers import cells
+from tests.helpers import cells, joins
 
 LOADED_AT = dt.datetime(2021, 5, 1)
 RECORDS = [
@@ -148,3 +148,11 @@ def test_a_stopped_stream_counts_nothing_twice(spark, scratch):
         counts = monitor.streaming_monthly_crashes(spark, folder, f"{state}/checkpoint", f"{state}/changes")
         seen.append(sorted((r.month.year, r.crashes) for r in counts.collect()))
     assert seen == [[(2019, 2)], [(2019, 2), (2020, 3)], [(2019, 2), (2020, 3)]]
+
+
+def test_known_keys_are_refused_without_sending_them_to_every_task(spark):
+    error = "CAST(NULL AS struct<column_name:string, reason:string, raw_value:string>) error"
+    verdict = spark.range(4).selectExpr("1L file_id", "id record_no", "id % 3 party_id", "'ok' status", error)
+    found = convert.refuse_loaded(verdict, PARTIES, spark.range(1).selectExpr("id party_id"))
+    assert {(r.record_no, r.status) for r in found.collect()} == {(0, "row"), (1, "ok"), (2, "ok"), (3, "row")}
+    assert joins(found) == {"BroadcastHashJoin": 0, "SortMergeJoin": 2}
