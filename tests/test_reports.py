@@ -64,3 +64,11 @@ def test_people_of_a_key_with_many_parties_are_dealt_out(spark, monkeypatch):
     assert link.where("party_number = 0 AND party_id IS NULL AND match_count = 0").count() == 10
     # Only the list of such keys is sent to every task, not the parties.
     assert joins(link) == {"BroadcastHashJoin": 1, "SortMergeJoin": 2}
+
+
+def test_orphans_are_found_without_sending_the_crashes_to_every_task(spark):
+    crashes = spark.range(3).selectExpr("nullif(id, 0) collision_id")
+    parties = spark.range(6).selectExpr("nullif(id % 4, 0) collision_id")
+    counts = integrity.orphan_counts(crashes, {"parties": parties})
+    assert [tuple(r) for r in counts.collect()] == [("parties", 1)]
+    assert "SortMergeJoin [collision_id" in counts._jdf.queryExecution().sparkPlan().toString()
