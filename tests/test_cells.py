@@ -106,3 +106,9 @@ def test_the_clock_text_wins_over_the_merged_time(spark):
     fallback = {merged[0]: None, merged[1]: "06:41:13", None: None}
     found = typed(spark, "resolved", [m and written(m) for m, _ in rows], [c for _, c in rows])
     assert [v for v, _ in found] == [clocks[c] or fallback[m] for m, c in rows]
+
+
+def test_typing_many_columns_stays_compiled(spark):
+    spark.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
+    typed(spark, "int", ["1"])
+    assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
