@@ -72,3 +72,20 @@ def test_orphans_are_found_without_sending_the_crashes_to_every_task(spark):
     counts = integrity.orphan_counts(crashes, {"parties": parties})
     assert [tuple(r) for r in counts.collect()] == [("parties", 1)]
     assert "SortMergeJoin [collision_id" in counts._jdf.queryExecution().sparkPlan().toString()
+
+
+def test_each_table_is_built_once_for_all_its_rules(spark):
+    crashes, parties = spark.range(1).toDF("collision_id"), spark.range(2).selectExpr("nullif(id, 0) party_id")
+    people = spark.range(1).toDF("injured_witness_passenger_id")
+    vehicles = spark.range(3).selectExpr("1L party_id", "nullif(id, 0) % 1 vehicle_number")
+    columns = [f"nullif(string(id), '0') {c}" for c in integrity.METADATA_NOT_NULL if c != "record_type"]
+    metadata = spark.range(7).selectExpr("if(id < 3, 'other', 'file_load') record_type", *columns)
+    tables = {"crashes": crashes, "parties": parties, "vehicles": vehicles, "injured_witness_passengers": people}
+    found = integrity.constraint_violations(tables, metadata)
+    broken = {(r.table_name, r.rule): r.violations for r in found.collect()}
+    assert broken.pop(("metadata", "check:record_type")) == 3 and broken.pop(("metadata", "not_null:record_type")) == 0
+    assert broken.pop(("vehicles", "unique:party_id,vehicle_number")) == 2 and broken.pop(("vehicles", "not_null:party_id")) == 0
+    assert broken.pop(("crashes", "not_null:collision_id")) == 0
+    assert broken.pop(("injured_witness_passengers", "not_null:injured_witness_passenger_id")) == 0
+    assert set(broken.values()) == {1}
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Range (0, 7") == 1
