@@ -1,13 +1,11 @@
 """Reading landed extract files.
 
-The reader runs on executors, one task per file group: each task streams
-its files through Python's gzip, codec and csv modules in bounded batches
-and hands Arrow batches back to Spark. That is what makes it exact where
-Spark's CSV source is not: compression is decided by the first two bytes,
-not the name; bad UTF-8 is handled by an explicit policy (fail, drop the
-bytes, or write U+FFFD) and flagged per record; every record keeps its
-ordinal and true field count; and cells are bound to columns by header
-name, so files that order their columns differently union correctly.
+Files are read in blocks by many tasks each (``crashlake.sources.blocks``),
+which is exact where Spark's CSV source is not: compression is decided by the
+first two bytes, not the name; bad UTF-8 is handled by an explicit policy
+(fail, drop the bytes, or write U+FFFD); every record keeps its ordinal and
+true field count; and cells are bound to columns by header name, so files
+that order their columns differently union correctly.
 
 Nothing of a file passes through the driver; only per-record rows leave
 the task, and lineage cuts or joins downstream are ordinary Spark work.
@@ -15,183 +13,51 @@ the task, and lineage cuts or joins downstream are ordinary Spark work.
 
 from __future__ import annotations
 
-import csv
-import gzip
-import io
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from crashlake.contract import Table, normalize_header
-from crashlake.session import ship_library
-
-GZIP_MAGIC = b"\x1f\x8b"
-# The largest field the reader accepts; a longer one fails the load.
-FIELD_LIMIT = 16 * 1024 * 1024
-BATCH_ROWS = 4096
-POLICIES = ("strict", "ignore", "replace")
-
-RAW_SCHEMA = (
-    "file_id bigint, source_file string, record_no bigint, field_count int, "
-    "cells array<string>, overflow_cells string, bad_utf8 boolean"
-)
+from crashlake.contract import KIND_TABLES, Table
+from crashlake.session import ship_library, stored
+from crashlake.sources import blocks
 
 
 class ScanError(RuntimeError):
     """Raised when files cannot be read under the chosen policy."""
 
 
-def _open(path: str):
-    """Open a path for binary reading through Arrow's file systems (local, HDFS, S3...)."""
-    from pyarrow import fs
-
-    path = re.sub(r"^file:/+", "file:///", path)  # Spark writes local paths with one slash
-    if "://" in path:
-        filesystem, inner = fs.FileSystem.from_uri(path)
-    else:
-        filesystem, inner = fs.LocalFileSystem(), path
-    # Compression is decided from the bytes below, never from the name.
-    return filesystem.open_input_stream(inner, compression=None)
-
-
-def _decoded_lines(raw) -> io.TextIOBase:
-    head = raw.read(2)
-    rest = raw
-    stream = io.BufferedReader(_Prepend(head, rest))
-    if head == GZIP_MAGIC:
-        stream = gzip.GzipFile(fileobj=stream)
-    # Bad bytes become surrogates so each record can be flagged and fixed per policy.
-    return io.TextIOWrapper(stream, encoding="utf-8-sig", errors="surrogateescape", newline="")
-
-
-class _Prepend(io.RawIOBase):
-    """A stream that yields some already-read bytes before the rest of another stream."""
-
-    def __init__(self, head: bytes, rest) -> None:
-        self._head = head
-        self._rest = rest
-
-    def readable(self) -> bool:
-        return True
-
-    def readinto(self, b) -> int:
-        if self._head:
-            n = min(len(b), len(self._head))
-            b[:n] = self._head[:n]
-            self._head = self._head[n:]
-            return n
-        data = self._rest.read(len(b))
-        n = len(data)
-        b[:n] = data
-        return n
-
-
-_SURROGATES = re.compile("[\udc80-\udcff]")
-
-
-def _fix(cell: str, policy: str) -> tuple[str, bool]:
-    if not _SURROGATES.search(cell):
-        return cell, False
-    if policy == "ignore":
-        return _SURROGATES.sub("", cell), True
-    if policy == "replace":
-        return _SURROGATES.sub("\ufffd", cell), True
-    return cell.encode("utf-8", "surrogateescape").decode("utf-8", "replace"), True
-
-
-def _records(path: str, expected: Sequence[str], policy: str) -> Iterator[tuple]:
-    """(record_no, field_count, cells in contract order, overflow, bad_utf8) per record."""
-    csv.field_size_limit(FIELD_LIMIT)
-    with _open(path) as raw:
-        reader = csv.reader(_decoded_lines(raw), strict=False)
-        header = next(reader, None)
-        if header is None:
-            return
-        names = [normalize_header(h) for h in header]
-        position = {}
-        for i, n in enumerate(names):
-            position.setdefault(n, i)
-        order = [position.get(h) for h in expected]
-        width = len(header)
-        record_no = 0
-        for row in reader:
-            if not row:
-                continue  # a blank line is not a record
-            record_no += 1
-            bad = False
-            fixed = []
-            for cell in row:
-                cell, was_bad = _fix(cell, policy)
-                bad = bad or was_bad
-                fixed.append(cell)
-            n = len(fixed)
-            cells = [fixed[p] if p is not None and p < n else None for p in order]
-            overflow = ",".join(fixed[width:]) if n > width else None
-            yield record_no, n, cells, overflow, bad
-
-
-def _reader(expected: Sequence[str], policy: str):
-    import pyarrow as pa
-
-    schema = pa.schema(
-        [
-            ("file_id", pa.int64()),
-            ("source_file", pa.string()),
-            ("record_no", pa.int64()),
-            ("field_count", pa.int32()),
-            ("cells", pa.list_(pa.string())),
-            ("overflow_cells", pa.string()),
-            ("bad_utf8", pa.bool_()),
-        ]
-    )
-
-    def run(batches):
+def _open(path: str) -> pa.NativeFile:
+    return blocks.open_file(path)
+
+
+def _with_sizes(files: DataFrame) -> DataFrame:
+    """``files`` (file_id, file_path) with ``size_bytes``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for file_id, path in zip(batch.column("file_id").to_pylist(), batch.column("file_path").to_pylist()):
-                cols: dict[str, list] = {f.name: [] for f in schema}
-                for record_no, n, cells, overflow, bad in _records(path, expected, policy):
-                    cols["file_id"].append(file_id)
-                    cols["source_file"].append(path)
-                    cols["record_no"].append(record_no)
-                    cols["field_count"].append(n)
-                    cols["cells"].append(cells)
-                    cols["overflow_cells"].append(overflow)
-                    cols["bad_utf8"].append(bad)
-                    if len(cols["file_id"]) >= BATCH_ROWS:
-                        yield pa.RecordBatch.from_pydict(cols, schema=schema)
-                        cols = {f.name: [] for f in schema}
-                if cols["file_id"]:
-                    yield pa.RecordBatch.from_pydict(cols, schema=schema)
-
-    return run
-
-
-def read_records(files: DataFrame, table: Table, policy: str = "strict") -> DataFrame:
-    """Raw records of the given files (columns file_id, file_path), cells in contract order.
-
-    Each file is read whole by one task; files are spread over tasks by id.
-    """
-    if policy not in POLICIES:
-        raise ValueError(f"unknown bad-UTF-8 policy {policy!r}; use one of {', '.join(POLICIES)}")
-    expected = [normalize_header(h) for h in table.headers]
+            sizes = []
+            for path in batch.column("file_path").to_pylist():
+                with _open(path) as file:
+                    sizes.append(file.size())
+            yield pa.record_batch([*batch.columns, pa.array(sizes, pa.int64())], names=[*batch.schema.names, "size_bytes"])
+
     ship_library(files.sparkSession)
-    spread = files.select("file_id", "file_path").repartition(F.col("file_id"))
-    return spread.mapInArrow(_reader(expected, policy), RAW_SCHEMA)
+    return files.select("file_id", "file_path").mapInArrow(run, "file_id long, file_path string, size_bytes long")
 
 
-def scan_extracts(files: DataFrame, table: Table, policy: str = "strict") -> DataFrame:
+def scan_extracts(files: DataFrame, table: Table, policy: str = "strict", block_bytes: int = blocks.BLOCK_BYTES) -> DataFrame:
     """Records bound to the table's cell columns by header name, with lineage.
 
-    Under the 'strict' policy a record with bad UTF-8 fails the scan,
-    naming the first such file (by id) and record.
+    A blank line is not a record. The scan fails on a record that can't be
+    read, which one with bad UTF-8 is under the 'strict' policy, and names the
+    first such file (by id) and record. The files are read once.
     """
-    raw = read_records(files, table, policy)
-    if policy == "strict":
-        first_bad = raw.where("bad_utf8").orderBy("file_id", "record_no").limit(1).collect()
-        if first_bad:
-            row = first_bad[0]
-            raise ScanError(f"invalid UTF-8 in {row['source_file']} (file {row['file_id']}), record {row['record_no']}")
-    cells = [F.get(F.col("cells"), i).alias(name) for i, name in enumerate(table.cell_names)]
-    return raw.select("file_id", "source_file", "record_no", "field_count", *cells, "overflow_cells")
+    if policy not in blocks.POLICIES:
+        raise ValueError(f"unknown bad-UTF-8 policy {policy!r}; use one of {', '.join(blocks.POLICIES)}")
+    kind = next(k for k, t in KIND_TABLES.items() if t is table)
+    sized = stored(_with_sizes(files), "file-sizes")
+    records = stored(blocks.read_extracts(sized, kind, policy, block_bytes, keep_blank=False), "scanned-records")
+    for row in records.where("problem IS NOT NULL").orderBy("file_id", "record_no").limit(1).collect():
+        raise ScanError(f"cannot read record {row['record_no']} of file {row['file_id']}: {row['problem']}")
+    return records.withColumn("field_count", records["field_count"].cast("int")).drop("problem")

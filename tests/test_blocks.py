@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlake.contract import PEOPLE
-from crashlake.sources import blocks
+from crashlake.sources import blocks, scan
 
 HEADERS = list(reversed(PEOPLE.headers))
 PARTS = ["", "a", "é", '"', "5\" pipe", 'say "x", then', "two\nlines", "\r\n", 'end"', "1,000", "\n\n\n", '"",\n"']
@@ -89,3 +89,24 @@ def test_bad_bytes_and_failures_name_file_and_line(spark, scratch, monkeypatch):
         blocks.read_extracts(files, PEOPLE.kind, "other")
     cut = files_of(spark, scratch, [gzip.compress(data * 50)[:-20]])
     assert "injuredwitnesspassengers_2000.csv, line " in blocks.read_extracts(cut, PEOPLE.kind, "ignore").where("problem is not null").first().problem
+
+
+def test_scan_reads_a_file_in_blocks_and_numbers_no_blank_lines(spark, scratch):
+    random = np.random.default_rng(8)
+    plain = [content(random, 50, "\n"), content(random, 50, "\r\n")]
+    files = files_of(spark, scratch, [*plain, gzip.compress(plain[1])]).drop("size_bytes")
+    expected = set()
+    for i, data in enumerate([*plain, plain[1]]):
+        rows = [row for row in csv.reader(io.StringIO(data.decode(), newline="")) if row][1:]
+        expected |= {(i, number, len(row), row[-1] if len(row) == len(HEADERS) else None) for number, row in enumerate(rows, start=1)}
+    first = F.when(F.col("field_count") == len(HEADERS), F.col(PEOPLE.cell_names[0]))
+    for size in (97, 1 << 20):
+        found = scan.scan_extracts(files, PEOPLE, block_bytes=size).select("file_id", "record_no", "field_count", first)
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+
+
+def test_strict_scan_names_the_first_bad_record(spark, scratch):
+    header = ",".join(HEADERS).encode()
+    files = files_of(spark, scratch, [header + b"\na\n\nb\xff\nc\xff\n"]).drop("size_bytes")  # made-up broken text
+    with pytest.raises(scan.ScanError, match="record 2 of file 0: .*line 4"):
+        scan.scan_extracts(files, PEOPLE)
