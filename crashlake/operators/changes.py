@@ -51,8 +51,10 @@ def value_shifts(tables: dict[str, DataFrame]) -> DataFrame:
     for name, rows in tables.items():
         texts = [f.name for f in rows.schema if f.dataType.typeName() == "string" and f.name not in LINEAGE]
         cells = F.array(*(F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in texts))
-        dated = rows.select(F.lit(name).alias("table_name"), name_year(F.col("source_file")).cast("int").alias("year"), F.inline(cells))
-        counted.append(dated.where("year IS NOT NULL").groupBy("table_name", "column_name", "year", "value").agg(F.count("*").alias("n")))
+        # The year is found before a row becomes one for each of its columns.
+        dated = rows.select(name_year(F.col("source_file")).cast("int").alias("year"), *texts).where("year IS NOT NULL")
+        counts = dated.select("year", F.inline(cells)).groupBy("column_name", "year", "value").agg(F.count("*").alias("n"))
+        counted.append(counts.select(F.lit(name).alias("table_name"), "column_name", "year", "value", "n"))
     counts = stored(reduce(DataFrame.union, counted), "value-counts")
 
     uses = F.array(

@@ -7,7 +7,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from crashlake.operators import integrity, provenance, reports
+from crashlake.operators import changes, integrity, provenance, reports
 from crashlake.sources import scan
 from tests.helpers import joins
 
@@ -89,3 +89,13 @@ def test_each_table_is_built_once_for_all_its_rules(spark):
     assert broken.pop(("injured_witness_passengers", "not_null:injured_witness_passenger_id")) == 0
     assert set(broken.values()) == {1}
     assert found._jdf.queryExecution().sparkPlan().toString().count("Range (0, 7") == 1
+
+
+def test_the_year_of_a_row_is_found_once_for_all_its_columns(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(changes, "stored", lambda rows, name: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or rows)
+    rows = spark.range(2).selectExpr("concat('/drop/crashes_', 2020 + id, '.csv') source_file", "'a' lane", "string(id) beat")
+    found = changes.value_shifts({"crashes": rows.repartition(1)})
+    assert {(r["column_name"], r["year"], r["shift"]) for r in found.collect()} == {("lane", 2021, 0.0), ("beat", 2021, 1.0)}
+    above = plans[0].partition("Generate inline")[0]
+    assert "source_file" not in above
