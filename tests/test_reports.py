@@ -99,3 +99,11 @@ def test_the_year_of_a_row_is_found_once_for_all_its_columns(spark, monkeypatch)
     assert {(r["column_name"], r["year"], r["shift"]) for r in found.collect()} == {("lane", 2021, 0.0), ("beat", 2021, 1.0)}
     above = plans[0].partition("Generate inline")[0]
     assert "source_file" not in above
+
+
+def test_both_sides_of_a_difference_come_from_one_count(spark):
+    old = spark.createDataFrame([(1, "a"), (1, "a"), (2, None)], "id long, name string").repartition(1)
+    new = spark.createDataFrame([(1, "a"), (2, None), (3, None), (3, None)], "id long, name string").repartition(1)
+    found = integrity.snapshot_diff(old, new)
+    assert sorted(map(str, map(tuple, found.collect()))) == ["('actual_only', 1, 'a')", *["('expected_only', 3, None)"] * 2]
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
