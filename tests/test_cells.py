@@ -6,7 +6,8 @@ import datetime as dt
 import random
 import sys
 
-from crashlake.functions.cells import CellSpec, type_cells
+from crashlake.functions.cells import CellSpec, trim_sql, type_cells
+from crashlake.plans import typing
 
 SPACES = [c for c in map(chr, range(sys.maxunicode + 1)) if c.isspace()]
 
@@ -112,3 +113,15 @@ def test_typing_many_columns_stays_compiled(spark):
     spark.conf.set("spark.sql.codegen.hugeMethodLimit", "65535")
     typed(spark, "int", ["1"])
     assert int(spark.conf.get("spark.sql.codegen.hugeMethodLimit")) <= 8000
+
+
+def test_long_scans_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(typing, "TASK_RECORDS", 5)
+    rows = spark.range(100, numPartitions=9).selectExpr("id file_id", "id record_no")
+    assert typing.spread_for_typing(rows).rdd.getNumPartitions() == 20
+
+
+def test_cells_are_trimmed_like_python_strings(spark):
+    cells = ["", " ", "a", " a", "a ", "a b", "\x1fa", "a　", " é", "é", "a\x7f", "\x7f", "~", "!", "\x00a", "a b\t"]
+    rows = spark.createDataFrame([(c,) for c in cells], "c string")
+    assert [r[0] for r in rows.selectExpr(trim_sql("c")).collect()] == [c.strip() for c in cells]

@@ -56,3 +56,14 @@ def test_audit_finds_each_defect(spark):
         ("no_self_alias", "BOLT"),
         ("repeated_pair", "AC"),
     }
+
+
+def test_colours_are_looked_up_once_for_all_their_uses(spark):
+    aliases = spark.createDataFrame([("RED", "RED"), ("WHI", "WHITE")], "alias string, color string")
+    raw = spark.createDataFrame([("red and whi",), ("RED/red\\x",), (" ",), (None,), ("x & WHI",)], "raw string").repartition(1)
+    named = standardize_colors(raw, "raw", aliases)
+    assert {tuple(r) for r in named.collect()} == {
+        ("red and whi", "RED", "WHITE"), ("RED/red\\x", "RED", None), (" ", None, None), (None, None, None), ("x & WHI", "WHITE", None)
+    }
+    used = named.where("color IS NOT NULL AND color_secondary IS NOT NULL").selectExpr("least(color, color_secondary)")
+    assert used._jdf.queryExecution().optimizedPlan().toString().count("transform(") == 2  # the parts, then their names
