@@ -107,3 +107,21 @@ def test_both_sides_of_a_difference_come_from_one_count(spark):
     found = integrity.snapshot_diff(old, new)
     assert sorted(map(str, map(tuple, found.collect()))) == ["('actual_only', 1, 'a')", *["('expected_only', 3, None)"] * 2]
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 2
+
+
+def test_incoming_keys_and_orphans_read_typed_records_once(spark):
+    typed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            typed.add(batch.num_rows)
+            yield batch
+
+    def rows(ids):
+        made = spark.createDataFrame([(1 + i, f"/drop/crashes_{2024 + i}.csv", 1, key) for i, key in enumerate(ids)], "file_id long, source_file string, record_no long, collision_id long")
+        return made.mapInArrow(count, made.schema)
+
+    assert [tuple(r) for r in integrity.key_collisions(rows([7, 7]), 2024).collect()] == [(2, 1, 7, "/drop/crashes_2024.csv", 7, 7)]
+    assert typed.value == 2
+    assert [tuple(r) for r in integrity.orphan_rows(rows([7]), {"parties": rows([7, 8])}).collect()] == [("parties", 2, 1, 8)]
+    assert typed.value == 5
