@@ -127,13 +127,11 @@ def with_time_case(crashes: DataFrame) -> DataFrame:
 def time_resolution_summary(crashes: DataFrame) -> DataFrame:
     """Crashes per crash year and resolution case, plus all-year rows (year NULL)."""
     cased = with_time_case(crashes).select(F.year("crash_date").alias("year"), "time_case")
-    per_year = cased.where(F.col("year").isNotNull()).groupBy("year", "time_case").agg(F.count(F.lit(1)).alias("crashes"))
-    overall = cased.groupBy("time_case").agg(F.count(F.lit(1)).alias("crashes")).select(
-        F.lit(None).cast("int").alias("year"), "time_case", "crashes"
-    )
-    return per_year.unionByName(overall).select(
-        F.col("year").cast("int"), "time_case", F.col("crashes").cast("bigint")
-    )
+    counted = cased.groupBy("year", "time_case").agg(F.count("*").alias("crashes"))
+    # Each count serves its year and the total, so that the crashes are read once.
+    scopes = F.array(F.struct(F.col("year").alias("year"), F.lit(False).alias("total")), F.struct(F.lit(None).cast("int").alias("year"), F.lit(True).alias("total")))
+    scoped = counted.select("time_case", "crashes", F.inline(scopes)).where("total OR year IS NOT NULL")
+    return scoped.groupBy("year", "time_case").agg(F.sum("crashes").alias("crashes"))
 
 
 def time_disagreements(crashes: DataFrame) -> DataFrame:
