@@ -91,6 +91,21 @@ def test_each_table_is_built_once_for_all_its_rules(spark):
     assert found._jdf.queryExecution().sparkPlan().toString().count("Range (0, 7") == 1
 
 
+def test_crashes_are_read_once_for_each_year_and_all_years(spark):
+    row = "date'2020-01-01' crash_date, '10:00:00' crash_time, '10:00:00' crash_time_merged, '1000' crash_time_description"
+    crashes = spark.range(3).selectExpr(*row.split(", ")).union(spark.range(1).selectExpr(*row.replace("date'2020-01-01'", "CAST(NULL AS date)").split(", ")))
+    found = reports.time_resolution_summary(crashes.repartition(2))
+    assert {tuple(r) for r in found.collect()} == {(2020, "agree", 3), (None, "agree", 4)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 2
+
+
+def test_tasks_that_match_orphans_do_not_grow_with_the_merged_bytes(spark):
+    rows = spark.range(10).toDF("collision_id")
+    plan = integrity.orphan_counts(rows, {"parties": rows})._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "hashpartitioning(collision_id" in line]
+    assert shuffles and all("REPARTITION_BY_NUM" in line for line in shuffles)
+
+
 def test_the_year_of_a_row_is_found_once_for_all_its_columns(spark, monkeypatch):
     plans = []
     monkeypatch.setattr(changes, "stored", lambda rows, name: plans.append(rows._jdf.queryExecution().optimizedPlan().toString()) or rows)
@@ -125,11 +140,3 @@ def test_incoming_keys_and_orphans_read_typed_records_once(spark):
     assert typed.value == 2
     assert [tuple(r) for r in integrity.orphan_rows(rows([7]), {"parties": rows([7, 8])}).collect()] == [("parties", 2, 1, 8)]
     assert typed.value == 5
-
-
-def test_crashes_are_read_once_for_each_year_and_all_years(spark):
-    row = "date'2020-01-01' crash_date, '10:00:00' crash_time, '10:00:00' crash_time_merged, '1000' crash_time_description"
-    crashes = spark.range(3).selectExpr(*row.split(", ")).union(spark.range(1).selectExpr(*row.replace("date'2020-01-01'", "CAST(NULL AS date)").split(", ")))
-    found = reports.time_resolution_summary(crashes.repartition(2))
-    assert {tuple(r) for r in found.collect()} == {(2020, "agree", 3), (None, "agree", 4)}
-    assert found._jdf.queryExecution().optimizedPlan().toString().count("Range (") == 2
