@@ -7,9 +7,9 @@ import pytest
 from crashlake.contract import CRASHES, PARTIES, PEOPLE
 from crashlake.operators import integrity, reports
 from crashlake.operators.rejects import child_group_rejects, invalid_rows, ragged_rows, rejects_table, strict_gate, truncated_files
-from crashlake.plans import build
+from crashlake.plans import build, convert
 from crashlake.plans.typing import verdicts
-from tests.helpers import cells
+from tests.helpers import cells, joins
 
 DT = "1/2/2020 7:50:00 AM"
 
@@ -117,3 +117,18 @@ def test_reports(load):
     assert summary == {(2020, "agree"): 1, (2020, "conflict"): 1, (None, "agree"): 1, (None, "conflict"): 1}
     childless = reports.childless_crashes(load["crashes"], load["parties"]).collect()
     assert childless == []
+
+
+def test_a_load_does_not_shuffle_records_to_find_those_of_its_files(spark, monkeypatch, scratch):
+    plans = []
+    rows = cells(spark, CRASHES, [{"collision_id": "1"}, {"collision_id": "2", "file_id": 2}])
+    monkeypatch.setattr(convert, "verdicts", lambda found, table: plans.append(joins(found)) or found.select("file_id"))
+    monkeypatch.setattr(convert.src, "read_cells", lambda *_: rows)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = convert.staged_verdicts(spark, "", spark.range(2, 3).toDF("file_id"), str(scratch / "work"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [r.file_id for r in found["crashes"].collect()] == [2]
+    assert plans == [{"BroadcastHashJoin": 1, "SortMergeJoin": 0}] * 3
