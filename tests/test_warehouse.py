@@ -156,3 +156,8 @@ def test_known_keys_are_refused_without_sending_them_to_every_task(spark):
     found = convert.refuse_loaded(verdict, PARTIES, spark.range(1).selectExpr("id party_id"))
     assert {(r.record_no, r.status) for r in found.collect()} == {(0, "row"), (1, "ok"), (2, "ok"), (3, "row")}
     assert joins(found) == {"BroadcastHashJoin": 0, "SortMergeJoin": 2}
+
+
+def test_a_task_sorts_a_bounded_number_of_rows(spark):
+    rows = spark.range(1_000_000).selectExpr("id collision_id", "date'2020-01-01' crash_date")
+    assert warehouse.clustered(rows, "crashes").rdd.getNumPartitions() == 5
