@@ -140,3 +140,12 @@ def test_incoming_keys_and_orphans_read_typed_records_once(spark):
     assert typed.value == 2
     assert [tuple(r) for r in integrity.orphan_rows(rows([7]), {"parties": rows([7, 8])}).collect()] == [("parties", 2, 1, 8)]
     assert typed.value == 5
+
+
+def test_more_tasks_match_the_orphans_of_more_ids(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "TASK_IDS", 2)
+    rows = spark.range(10).toDF("collision_id")
+    counts = integrity.orphan_counts(rows, {"parties": rows})
+    assert "hashpartitioning(collision_id" in (plan := counts._jdf.queryExecution().executedPlan().toString())
+    assert ", 10), REPARTITION_BY_NUM" in plan
+    assert [tuple(r) for r in counts.collect()] == [("parties", 0)]
