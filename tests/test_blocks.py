@@ -110,3 +110,12 @@ def test_strict_scan_names_the_first_bad_record(spark, scratch):
     files = files_of(spark, scratch, [header + b"\na\n\nb\xff\nc\xff\n"]).drop("size_bytes")  # made-up broken text
     with pytest.raises(scan.ScanError, match="record 2 of file 0: .*line 4"):
         scan.scan_extracts(files, PEOPLE)
+
+
+def test_a_large_gzip_file_is_read_in_blocks(spark, scratch):
+    data = content(np.random.default_rng(3), 400, "\n")
+    files = files_of(spark, scratch, [gzip.compress(data)])
+    heads = blocks.file_heads(files)
+    assert blocks.file_blocks(heads, 2000).count() > 5 and blocks.file_blocks(heads).count() == 1
+    one, many = (blocks.read_extracts(files, PEOPLE.kind, block_bytes=size) for size in (blocks.BLOCK_BYTES, 2000))
+    assert sorted(map(str, many.collect())) == sorted(map(str, one.collect()))
