@@ -56,6 +56,8 @@ def remap_vehicles(spark: SparkSession, dest: str, make_aliases: DataFrame, colo
         listed = versions.listed(spark, dest, before)
         folders = {str(y) if y is not None else versions.NO_YEAR for y in years}
         affected = spark.read.parquet(*(f"{dest}/{f}" for y, f in listed[VEHICLES.name].items() if y in folders))
-        written = versions.write_years(spark, dest, {VEHICLES.name: renamed(affected, make_aliases, color_aliases)})
+        # Counted, sampled and written: looked up once for all three.
+        rows = stored(renamed(affected, make_aliases, color_aliases), "renamed-vehicles")
+        written = versions.write_years(spark, dest, {VEHICLES.name: rows})
         versions.commit(spark, dest, listed | {VEHICLES.name: listed[VEHICLES.name] | written[VEHICLES.name]}, before)
     return changed.groupBy("field", "raw_value", "old_names", "new_names").agg(F.sum("vehicles").alias("vehicles"))
